@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import catalogue, quality, reports, storage
+from salesmart.plans import approx, catalogue, forecast, quality, reports, staff, storage
+from salesmart.plans.staging import build_star
+from salesmart.schemas import TABLES
 from salesmart.plans.star import StarModel
 from salesmart.session import workspace
 from salesmart.sources.tables import read_table, read_tables
@@ -59,6 +61,21 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root, "fact_sales", _model(spark, root).fact_sales)
 
 
+def star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the six star tables from the tables as staging, then drop staging.
+
+    The source files are registered as staging tables (dropping them later
+    removes only the catalog entries).  Returns (table_name, row_count).
+    """
+    staging_db, staging_location = workspace(spark, "stage", root)
+    star_db, star_location = workspace(spark, "starbuild", root)
+    for name in TABLES:
+        storage.register_external(
+            spark, staging_db, staging_location, name, f"{root.rstrip('/')}/{name}.parquet"
+        )
+    return build_star(spark, staging_db, star_db, star_location)
+
+
 # ---- dashboard reports -----------------------------------------------------
 
 
@@ -286,3 +303,54 @@ def late_invoices(spark: SparkSession, root: str) -> DataFrame:
 def album_title_namesakes(spark: SparkSession, root: str) -> DataFrame:
     """Album titles shared by several album ids."""
     return quality.album_title_namesakes(read_table(spark, root, "album"))
+
+
+# ---- management tree ---------------------------------------------------------
+
+
+def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's depth below the top manager, and that manager."""
+    return staff.employee_reporting_chain(read_table(spark, root, "employee"))
+
+
+def manager_team_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue handled by each employee and everyone reporting up to them."""
+    m = _model(spark, root)
+    return staff.manager_team_revenue(m.tables["employee"], m.fact_sales)
+
+
+# ---- approximate aggregates --------------------------------------------------
+
+
+def approx_distinct_customers_per_album(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per album title, from mergeable sketches."""
+    m = _model(spark, root)
+    return approx.approx_distinct_customers_per_album(m.fact_sales, m.dim_track)
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of invoice totals."""
+    return approx.approx_invoice_total_quantiles(read_table(spark, root, "invoice"))
+
+
+def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter tracks by units sold, with bounded counting error."""
+    return approx.approx_top_tracks(read_table(spark, root, "invoice_line"))
+
+
+# ---- trends and forecasts ----------------------------------------------------
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next twelve months of revenue from the straight-line monthly trend."""
+    return forecast.monthly_revenue_forecast(reports.revenue_trend_monthly(_model(spark, root)))
+
+
+def album_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per album title, the slope of its monthly revenue."""
+    return forecast.album_revenue_trend(reports.revenue_trend_by_album(_model(spark, root)))
+
+
+def seasonal_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Album and total monthly revenue forecast with trend and seasonality."""
+    return forecast.seasonal_revenue_forecast(reports.revenue_trend_by_album(_model(spark, root)))

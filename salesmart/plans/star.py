@@ -215,11 +215,21 @@ class StarModel:
 
     tables: dict[str, DataFrame]
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    stored: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "StarModel":
         return cls(read_tables(spark, root))
 
+    @classmethod
+    def from_stored(cls, frames: dict[str, DataFrame]) -> "StarModel":
+        """A model over already stored star tables (fact_sales, dim_track, dim_date, ...).
+
+        Reports then scan the stored tables; invoice-keyed joins go straight
+        from the fact to the dimension.
+        """
+        return cls({}, dict(frames), stored=True)
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -278,6 +288,8 @@ class StarModel:
     @property
     def dated_sales(self) -> DataFrame:
         """fact_sales ⋈ dim_date on the invoice key (lines without a date row drop)."""
+        if self.stored:
+            return self._get("dated_sales", lambda: self.sales_with(self.dim_date, "idDate_dim"))
         return self._get(
             "dated_sales",
             lambda: sales_with_invoice_side(
@@ -287,6 +299,13 @@ class StarModel:
 
     def sales_with(self, right: DataFrame, right_key: str, how: str = "inner") -> DataFrame:
         """fact_sales joined to an invoice-keyed table (see sales_with_invoice_side)."""
+        if self.stored:
+            r = right.withColumnRenamed(right_key, "__right_key")
+            f = self.fact_sales
+            out = f.join(r, f["Date_dim_idDate_dim"] == r["__right_key"], how)
+            return out.drop("__right_key") if right_key in f.columns else out.withColumnRenamed(
+                "__right_key", right_key
+            )
         return sales_with_invoice_side(
             self.tables["invoice_line"], self.invoice_chain, right, right_key, how
         )
