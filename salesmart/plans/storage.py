@@ -31,7 +31,7 @@ def store_table(
     """
     ensure_database(spark, database, location)
     full = f"`{database}`.`{name}`"
-    if mode == "error" and spark.catalog.tableExists(name, database):
+    if mode == "error" and table_exists(spark, database, name):
         raise RuntimeError(f"table {database}.{name} already exists")
     df.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}").saveAsTable(
         full
@@ -57,4 +57,6 @@ def drop_tables(spark: SparkSession, database: str, names: list[str]) -> None:
 
 
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.databaseExists(database) and spark.catalog.tableExists(name, database)
+    return spark.catalog.databaseExists(database) and spark.catalog.tableExists(
+        f"`{database}`.`{name}`"
+    )
