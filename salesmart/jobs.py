@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import approx, catalogue, forecast, quality, reports, staff, storage
+from salesmart.plans.mart import stored_star
 from salesmart.plans.staging import build_star
 from salesmart.schemas import TABLES
 from salesmart.plans.star import StarModel
@@ -20,6 +21,12 @@ from salesmart.sources.tables import read_table, read_tables
 
 
 def _model(spark: SparkSession, root: str) -> StarModel:
+    """The star the reports read: stored once per input folder (see plans.mart)."""
+    return stored_star(spark, root)
+
+
+def _fresh(spark: SparkSession, root: str) -> StarModel:
+    """A star built lazily from the source tables, for the jobs that build it."""
     return StarModel.read(spark, root)
 
 
@@ -33,32 +40,32 @@ def _store(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFram
 
 def dim_employee(spark: SparkSession, root: str) -> DataFrame:
     """Employee dimension: distinct employees without the manager reference; stored."""
-    return _store(spark, root, "dim_employee", _model(spark, root).dim_employee)
+    return _store(spark, root, "dim_employee", _fresh(spark, root).dim_employee)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension: distinct customers without the support rep; stored."""
-    return _store(spark, root, "dim_customer", _model(spark, root).dim_customer)
+    return _store(spark, root, "dim_customer", _fresh(spark, root).dim_customer)
 
 
 def dim_track(spark: SparkSession, root: str) -> DataFrame:
     """Track dimension with album, artist, media type and genre labels; stored."""
-    return _store(spark, root, "dim_track", _model(spark, root).dim_track)
+    return _store(spark, root, "dim_track", _fresh(spark, root).dim_track)
 
 
 def dim_invoice(spark: SparkSession, root: str) -> DataFrame:
     """Invoice dimension: distinct invoice headers without the customer; stored."""
-    return _store(spark, root, "dim_invoice", _model(spark, root).dim_invoice)
+    return _store(spark, root, "dim_invoice", _fresh(spark, root).dim_invoice)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension: calendar attributes per invoice, keyed by invoice id; stored."""
-    return _store(spark, root, "dim_date", _model(spark, root).dim_date)
+    return _store(spark, root, "dim_date", _fresh(spark, root).dim_date)
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales fact: lines with invoice, customer and support employee keys; stored."""
-    return _store(spark, root, "fact_sales", _model(spark, root).fact_sales)
+    return _store(spark, root, "fact_sales", _fresh(spark, root).fact_sales)
 
 
 def star_build(spark: SparkSession, root: str) -> DataFrame:

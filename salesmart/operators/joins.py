@@ -35,12 +35,15 @@ def left_lookup(
     right_key: str,
     right_cols: dict[str, str],
     broadcast_right: bool = False,
+    split_null_keys: bool = True,
 ) -> DataFrame:
     """Left equi-join ``left.left_key = right.right_key`` adding renamed right columns.
 
     ``right_cols`` maps output name -> right column name.  A key matching k
     right rows yields k rows; no match or a NULL key keeps the left row with
     NULLs.  ``broadcast_right`` should only be set for a size-checked side.
+    ``split_null_keys=False`` skips the NULL-key routing, for joins that are
+    broadcast anyway or whose NULL keys are known to be few.
     """
     r = right.select(
         F.col(right_key).alias("__rk"),
@@ -48,10 +51,12 @@ def left_lookup(
     )
     if broadcast_right:
         r = F.broadcast(r)
+    if not split_null_keys:
+        return left.join(r, left[left_key] == r["__rk"], "left").drop("__rk")
     keyed = left.where(F.col(left_key).isNotNull())
     matched = keyed.join(r, keyed[left_key] == r["__rk"], "left").drop("__rk")
     nulls = left.where(F.col(left_key).isNull()).select(
         "*",
-        *[F.lit(None).cast(right.schema[src].dataType).alias(out) for out, src in right_cols.items()],
+        *[F.lit(None).alias(out) for out in right_cols],
     )
     return matched.unionByName(nulls)

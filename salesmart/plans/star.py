@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import calendar_columns
 from salesmart.functions.revenue import line_revenue
-from salesmart.operators.joins import bounded_broadcast, left_lookup
-from salesmart.schemas import FIXED_LOOKUPS
-from salesmart.sources.tables import read_tables
+from salesmart.operators.joins import left_lookup
+from salesmart.sources.tables import TableReader
 
 EMPLOYEE_DIM_COLUMNS = [
     "EmployeeId", "LastName", "FirstName", "Title", "BirthDate", "HireDate", "Address",
@@ -85,15 +84,6 @@ def dim_date(invoice: DataFrame) -> DataFrame:
     return base.select("idDate_dim", "Timestamp", *calendar_columns(F.col("Timestamp")))
 
 
-def _lookup_side(df: DataFrame, table: str) -> tuple[DataFrame, bool]:
-    """A fixed-size lookup is broadcast once its row bound is proven."""
-    bound = FIXED_LOOKUPS.get(table)
-    if bound is None:
-        return df, False
-    checked = bounded_broadcast(df, max_rows=max(1000, bound * 40))
-    return df, checked is not df
-
-
 def dim_track(
     track: DataFrame,
     album: DataFrame,
@@ -120,10 +110,16 @@ def dim_track(
         "AlbumId",
         {"Album": "Title", "Artist": "Artist"},
     )
-    mt, mt_small = _lookup_side(media_type.select("MediaTypeId", "Name"), "media_type")
-    t = left_lookup(t, mt, "MediaTypeId", "MediaTypeId", {"MediaType": "Name"}, mt_small)
-    g, g_small = _lookup_side(genre.select("GenreId", "Name"), "genre")
-    t = left_lookup(t, g, "GenreId", "GenreId", {"Genre": "Name"}, g_small)
+    # Media types and genres are short fixed lists: Spark broadcasts them from
+    # their measured size, so NULL ids need no separate routing here.
+    t = left_lookup(
+        t, media_type.select("MediaTypeId", "Name"), "MediaTypeId", "MediaTypeId",
+        {"MediaType": "Name"}, split_null_keys=False,
+    )
+    t = left_lookup(
+        t, genre.select("GenreId", "Name"), "GenreId", "GenreId", {"Genre": "Name"},
+        split_null_keys=False,
+    )
     return t.select(*TRACK_DIM_COLUMNS).distinct()
 
 
@@ -219,7 +215,7 @@ class StarModel:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "StarModel":
-        return cls(read_tables(spark, root))
+        return cls(TableReader(spark, root))
 
     @classmethod
     def from_stored(cls, frames: dict[str, DataFrame]) -> "StarModel":
@@ -300,12 +296,14 @@ class StarModel:
     def sales_with(self, right: DataFrame, right_key: str, how: str = "inner") -> DataFrame:
         """fact_sales joined to an invoice-keyed table (see sales_with_invoice_side)."""
         if self.stored:
-            r = right.withColumnRenamed(right_key, "__right_key")
             f = self.fact_sales
-            out = f.join(r, f["Date_dim_idDate_dim"] == r["__right_key"], how)
-            return out.drop("__right_key") if right_key in f.columns else out.withColumnRenamed(
-                "__right_key", right_key
-            )
+            carried = {c: c for c in right.columns if c not in f.columns}
+            if how == "left":
+                return left_lookup(f, right, "Date_dim_idDate_dim", right_key, carried)
+            r = right.select(F.col(right_key).alias("__right_key"), *carried)
+            keyed = f.where(F.col("Date_dim_idDate_dim").isNotNull())
+            out = keyed.join(r, keyed["Date_dim_idDate_dim"] == r["__right_key"], how)
+            return out.drop("__right_key")
         return sales_with_invoice_side(
             self.tables["invoice_line"], self.invoice_chain, right, right_key, how
         )

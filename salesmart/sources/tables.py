@@ -3,32 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.schemas import TABLES
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table from ``{root}/{name}.parquet`` with its declared
-    column order and types.
+    """Read one source table from ``{root}/{name}.parquet`` in its declared schema.
 
-    Declared types are applied with a cast only where the file's type differs,
-    so on matching files the projection is free and pruning still reaches the
-    Parquet scan.
+    The declared schema is handed to the reader, so no schema inference runs
+    on the driver; column pruning and filters still reach the Parquet scan.
     """
     spec = TABLES[name]
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    actual = dict(df.dtypes)
-    cols = []
-    for c in spec.columns:
-        if actual.get(c.name) == c.dtype.simpleString():
-            cols.append(F.col(c.name))
-        else:
-            cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
-    return df.select(*cols)
+    return spark.read.schema(spec.schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     """Read several source tables; by default all eleven."""
     names = list(TABLES) if names is None else list(names)
     return {n: read_table(spark, root, n) for n in names}
+
+
+class TableReader(dict):
+    """A mapping of table name -> DataFrame that reads each table on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self._spark = spark
+        self._root = root
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(name)
+        df = read_table(self._spark, self._root, name)
+        self[name] = df
+        return df
