@@ -302,6 +302,11 @@ def orphan_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     return storage.store_table(spark, quarantine, database, "invoice_line_quarantine", location)
 
 
+def clean_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows with blank text and NULL tokens turned into real NULLs."""
+    return quality.clean_missing_values(read_table(spark, root, "store_customer"))
+
+
 def late_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Invoices dated over a day before an earlier-issued invoice."""
     return quality.late_invoices(read_table(spark, root, "invoice"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.revenue import REVENUE_TYPE, line_revenue
+from salesmart.functions.text import MISSING_TOKENS, null_if_missing
 from salesmart.operators.joins import left_lookup
 from salesmart.operators.running import prior_max_by_key
 from salesmart.schemas import RELATIONS, TABLES
@@ -237,3 +238,15 @@ def album_title_namesakes(album: DataFrame) -> DataFrame:
         F.countDistinct("AlbumId").alias("Albums"), F.countDistinct("ArtistId").alias("Artists")
     )
     return df.where(F.col("Albums") >= 2)
+
+
+def clean_missing_values(df: DataFrame, spec_name: str = "store_customer", tokens=MISSING_TOKENS) -> DataFrame:
+    """Turn blank text and missing-value tokens into real NULLs in every text column.
+
+    Row count, column names, types and order are unchanged; values that are
+    neither blank nor a token keep their spaces and case.  Idempotent.
+    """
+    text = {c.name for c in TABLES[spec_name].text_columns}
+    return df.select(
+        *[null_if_missing(F.col(c), tokens).alias(c) if c in text else F.col(c) for c in df.columns]
+    )
