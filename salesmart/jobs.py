@@ -10,6 +10,7 @@ Jobs that store tables write them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import approx, catalogue, forecast, quality, reports, staff, storage
 from salesmart.plans.mart import stored_star
@@ -78,7 +79,8 @@ def star_build(spark: SparkSession, root: str) -> DataFrame:
     star_db, star_location = workspace(spark, "starbuild", root)
     for name in TABLES:
         storage.register_external(
-            spark, staging_db, staging_location, name, f"{root.rstrip('/')}/{name}.parquet"
+            spark, staging_db, staging_location, name, f"{root.rstrip('/')}/{name}.parquet",
+            TABLES[name].schema,
         )
     return build_star(spark, staging_db, star_db, star_location)
 
@@ -293,13 +295,25 @@ def customer_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine lines without invoice, track or measure; clean lines stored apart."""
+    """Quarantine lines without invoice, track or measure; clean lines stored apart.
+
+    The checked lines are written once, split into a clean and a quarantine
+    folder by whether they have a problem; each folder is its own table.
+    """
     t = read_tables(spark, root, ["invoice_line", "invoice", "track"])
     checked = quality.line_problems(t["invoice_line"], t["invoice"], t["track"])
-    clean, quarantine = quality.split_clean_and_quarantine(checked)
+    lane = F.when(F.size("problems") > 0, "quarantine").otherwise("clean")
     database, location = workspace(spark, "quality", root)
-    storage.store_table(spark, clean, database, "invoice_line_clean", location)
-    return storage.store_table(spark, quarantine, database, "invoice_line_quarantine", location)
+    line_cols = [c for c in checked.columns if c != "problems"]
+    storage.store_lanes(
+        spark, checked.withColumn("lane", lane), "lane",
+        {
+            "invoice_line_clean": ("clean", line_cols),
+            "invoice_line_quarantine": ("quarantine", line_cols + ["problems"]),
+        },
+        database, location, "invoice_line_checked",
+    )
+    return spark.table(f"`{database}`.`invoice_line_quarantine`")
 
 
 def clean_missing_values(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.staging import STAR_TABLES, star_frames
+from salesmart.plans.staging import STAR_TABLES, star_frames, store_all
 from salesmart.plans.star import StarModel
 from salesmart.plans.storage import store_table, table_exists
 from salesmart.schemas import TABLES
@@ -57,8 +57,7 @@ def stored_star(spark: SparkSession, root: str) -> StarModel:
         table_exists(spark, database, n) for n in STAR_TABLES
     )
     if not current:
-        for name, df in star_frames(TableReader(spark, root)).items():
-            store_table(spark, df, database, name, location)
+        store_all(spark, star_frames(TableReader(spark, root)), database, location)
         store_table(
             spark, spark.range(1).select(F.lit(tag).alias("fingerprint")), database, TAG_TABLE,
             location,

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +106,27 @@ def star_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def store_all(
+    spark: SparkSession, frames: dict[str, DataFrame], database: str, location: str,
+    parallel: int = 3,
+) -> None:
+    """Store several independent tables, submitting up to ``parallel`` jobs at once.
+
+    The builds share no intermediate results, so running them side by side
+    keeps the cluster busy when one build alone cannot fill it.
+    """
+    ensure_database(spark, database, location)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [
+            pool.submit(store_table, spark, df, database, name, location)
+            for name, df in frames.items()
+        ]
+        for f in futures:
+            f.result()
+
+
 def build_star(
-    spark: SparkSession, staging_db: str, star_db: str, star_location: str
+    spark: SparkSession, staging_db: str, star_db: str, star_location: str, parallel: int = 3
 ) -> DataFrame:
     """Build and store the six star tables from staging, then drop staging.
 
@@ -114,8 +135,7 @@ def build_star(
     staged = [n for n in TABLES if table_exists(spark, staging_db, n)]
     if len(staged) == len(TABLES):
         tables = {n: spark.table(f"`{staging_db}`.`{n}`") for n in TABLES}
-        for name, df in star_frames(tables).items():
-            store_table(spark, df, star_db, name, star_location)
+        store_all(spark, star_frames(tables), star_db, star_location, parallel)
     elif not all(table_exists(spark, star_db, n) for n in STAR_TABLES):
         raise RuntimeError(
             f"staging in {staging_db} is incomplete and the star in {star_db} is not built"

@@ -40,15 +40,19 @@ def store_table(
 
 
 def register_external(
-    spark: SparkSession, database: str, location: str, name: str, path: str
+    spark: SparkSession, database: str, location: str, name: str, path: str, schema=None
 ) -> None:
     """Register existing Parquet files as ``database.name`` without copying them.
 
-    Dropping such a table later removes only the catalog entry, never the files.
+    With a ``schema`` (a StructType) no schema inference runs.  Dropping such a
+    table later removes only the catalog entry, never the files.
     """
     ensure_database(spark, database, location)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    cols = ""
+    if schema is not None:
+        cols = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) + ") "
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` {cols}USING parquet LOCATION '{path}'")
 
 
 def drop_tables(spark: SparkSession, database: str, names: list[str]) -> None:
@@ -60,3 +64,32 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.databaseExists(database) and spark.catalog.tableExists(
         f"`{database}`.`{name}`"
     )
+
+
+def store_lanes(
+    spark: SparkSession,
+    df: DataFrame,
+    lane: str,
+    tables: dict[str, tuple[str, list[str]]],
+    database: str,
+    location: str,
+    folder: str,
+) -> None:
+    """Write ``df`` once, partitioned by its ``lane`` column, and register one table per lane.
+
+    ``tables`` maps table name -> (lane value, columns kept in that table).
+    Every lane folder is created, empty or not, so each table always exists.
+    """
+    ensure_database(spark, database, location)
+    root = f"{location}/{folder}"
+    df.write.mode("overwrite").partitionBy(lane).parquet(root)
+    fields = {f.name: f for f in df.schema}
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    for name, (value, columns) in tables.items():
+        path = f"{root}/{lane}={value}"
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).mkdirs(hpath)
+        cols = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in columns)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet LOCATION '{path}'")

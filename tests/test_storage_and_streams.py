@@ -101,3 +101,36 @@ def test_quality_split_stream_equals_batch(spark, scratch):
     want = quality.line_problems(lines, inv, trk).where(F.size("problems") > 0)
     assert bag(quarantine.collect()) == bag(want.collect())
     assert clean.count() + quarantine.count() == lines.count()
+
+
+def test_daily_windows_close_and_drop_late_lines(spark, scratch):
+    import datetime as dt
+    import decimal
+
+    day = lambda d: dt.datetime(2024, 3, d, 23, 30)
+    invoices = spark.createDataFrame(
+        [(i, day(d)) for i, d in [(1, 1), (2, 2), (5, 5), (11, 1), (4, 4), (8, 8), (9, 9)]],
+        "InvoiceId bigint, InvoiceDate timestamp_ntz",
+    )
+    schema = TABLES["invoice_line"].schema
+    price = decimal.Decimal("1.00")
+    arrivals = [
+        [(1, 1, 1, price, 1), (2, 2, 1, price, 1), (3, 5, 1, price, 1)],
+        [(4, 11, 1, price, 7), (5, 4, 1, price, 1), (6, 8, 1, price, 1)],
+        [(7, 9, 1, price, 1)],
+    ]
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for rows in arrivals:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+            S.run(S.append_to_files(
+                S.daily_revenue_windows(S.read_line_stream(spark, src), invoices), out, ckpt))
+        got = {r["SaleDate"]: (r["TotalRevenue"], r["SaleRows"]) for r in spark.read.parquet(out).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # Day 1 closed before its late line (7 units) arrived; days 8 and 9 are still open.
+    assert got[dt.date(2024, 3, 1)] == (decimal.Decimal("1.00"), 1)
+    assert dt.date(2024, 3, 4) in got and dt.date(2024, 3, 5) in got
+    assert dt.date(2024, 3, 8) not in got and dt.date(2024, 3, 9) not in got
