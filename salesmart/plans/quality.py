@@ -120,8 +120,13 @@ def check_column_bounds(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def invoice_total_reconciliation(invoice: DataFrame, invoice_line: DataFrame) -> DataFrame:
-    """Invoices whose billed Total differs from the sum of their (distinct) lines."""
-    lines = invoice_line.distinct().where(F.col("InvoiceId").isNotNull())
+    """Invoices whose billed Total differs from the sum of their (distinct) lines.
+
+    The lines are shuffled once, by InvoiceId: that partitioning already
+    groups identical rows together, so the whole-row distinct and the
+    per-invoice sum both run without another exchange.
+    """
+    lines = invoice_line.where(F.col("InvoiceId").isNotNull()).repartition("InvoiceId").distinct()
     sums = lines.groupBy("InvoiceId").agg(
         F.sum(line_revenue()).cast(REVENUE_TYPE).alias("LinesTotal")
     )
@@ -137,14 +142,19 @@ def invoice_total_reconciliation(invoice: DataFrame, invoice_line: DataFrame) ->
 
 
 def duplicate_invoice_lines(invoice_line: DataFrame) -> DataFrame:
-    """Line ids delivered more than once, and whether all copies are identical."""
-    versions = invoice_line.groupBy(*invoice_line.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_id = versions.groupBy("InvoiceLineId").agg(
-        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions")
+    """Line ids delivered more than once, and whether all copies are identical.
+
+    One aggregation per id: all copies are equal exactly when the smallest and
+    the largest row (compared as structs, NULLs equal) coincide.
+    """
+    others = [c for c in invoice_line.columns if c != "InvoiceLineId"]
+    row = F.struct(*others)
+    per_id = invoice_line.where(F.col("InvoiceLineId").isNotNull()).groupBy("InvoiceLineId").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi")
+    )
+    return per_id.where(F.col("copies") > 1).select(
+        "InvoiceLineId", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
-    return per_id.where(
-        F.col("InvoiceLineId").isNotNull() & (F.col("copies") > 1)
-    ).select("InvoiceLineId", "copies", (F.col("versions") == 1).alias("identical"))
 
 
 def customer_key_conflicts(customer: DataFrame) -> DataFrame:
@@ -155,9 +165,10 @@ def customer_key_conflicts(customer: DataFrame) -> DataFrame:
     all versions hold NULL, which needs no per-id collection of values.
     """
     cols = customer.columns
-    versions = customer.where(F.col("CustomerId").isNotNull()).groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
+    # Shuffled once by CustomerId: both groupings below reuse that partitioning.
+    versions = customer.where(F.col("CustomerId").isNotNull()).repartition("CustomerId").groupBy(
+        *cols
+    ).agg(F.count(F.lit(1)).alias("__n"))
     aggs = [F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for c in cols:
         aggs += [F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}"),
