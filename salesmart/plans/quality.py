@@ -122,11 +122,10 @@ def check_column_bounds(tables: dict[str, DataFrame]) -> DataFrame:
 def invoice_total_reconciliation(invoice: DataFrame, invoice_line: DataFrame) -> DataFrame:
     """Invoices whose billed Total differs from the sum of their (distinct) lines.
 
-    The lines are shuffled once, by InvoiceId: that partitioning already
-    groups identical rows together, so the whole-row distinct and the
-    per-invoice sum both run without another exchange.
+    The whole-row distinct runs as a partial aggregate before its shuffle, so
+    even a very large group of identical copies collapses map-side.
     """
-    lines = invoice_line.where(F.col("InvoiceId").isNotNull()).repartition("InvoiceId").distinct()
+    lines = invoice_line.where(F.col("InvoiceId").isNotNull()).distinct()
     sums = lines.groupBy("InvoiceId").agg(
         F.sum(line_revenue()).cast(REVENUE_TYPE).alias("LinesTotal")
     )
@@ -165,10 +164,10 @@ def customer_key_conflicts(customer: DataFrame) -> DataFrame:
     all versions hold NULL, which needs no per-id collection of values.
     """
     cols = customer.columns
-    # Shuffled once by CustomerId: both groupings below reuse that partitioning.
-    versions = customer.where(F.col("CustomerId").isNotNull()).repartition("CustomerId").groupBy(
-        *cols
-    ).agg(F.count(F.lit(1)).alias("__n"))
+    # Counting versions first collapses exact copies map-side, however many.
+    versions = customer.where(F.col("CustomerId").isNotNull()).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
     aggs = [F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for c in cols:
         aggs += [F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}"),
