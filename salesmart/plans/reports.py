@@ -217,7 +217,12 @@ def weekly_revenue(m: StarModel) -> DataFrame:
 def revenue_rollup_calendar(m: StarModel) -> DataFrame:
     """Revenue by month with quarter, year and grand-total subtotals in one result."""
     sales = _dated(m).where(F.col("Timestamp").isNotNull())
-    df = sales.withColumn("Revenue", line_revenue()).rollup("Year", "Quarter", "Month").agg(
+    # Sum per month first (a partial aggregate over the sales), then roll the
+    # small monthly result up, instead of expanding every sale four ways.
+    monthly = sales.groupBy("Year", "Quarter", "Month").agg(
+        F.sum(line_revenue()).alias("Revenue")
+    )
+    df = monthly.rollup("Year", "Quarter", "Month").agg(
         _sum_rev().alias("TotalRevenue"), F.grouping_id().alias("gid")
     )
     level = (

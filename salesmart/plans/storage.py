@@ -22,20 +22,30 @@ def store_table(
     name: str,
     location: str,
     mode: str = "overwrite",
+    bucket_by: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``{location}/{name}`` and register ``database.name``.
 
     ``mode="overwrite"`` replaces an earlier run's table, so reruns end with the
     same contents; ``mode="error"`` refuses to replace an existing table.
+    With ``bucket_by`` the table is hash-bucketed on that column into
+    ``buckets`` files (default: the session's shuffle partition count), so
+    joins between tables bucketed alike on their join key need no shuffle.
     Returns the stored table read back, which also cuts the lineage.
     """
     ensure_database(spark, database, location)
     full = f"`{database}`.`{name}`"
     if mode == "error" and table_exists(spark, database, name):
         raise RuntimeError(f"table {database}.{name} already exists")
-    df.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}").saveAsTable(
-        full
-    )
+    writer = df
+    if bucket_by is not None:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(n, bucket_by)
+        out = writer.write.bucketBy(n, bucket_by).sortBy(bucket_by)
+    else:
+        out = writer.write
+    out.mode("overwrite").format("parquet").option("path", f"{location}/{name}").saveAsTable(full)
     return spark.table(full)
 
 
