@@ -134,3 +134,24 @@ def test_daily_windows_close_and_drop_late_lines(spark, scratch):
     assert got[dt.date(2024, 3, 1)] == (decimal.Decimal("1.00"), 1)
     assert dt.date(2024, 3, 4) in got and dt.date(2024, 3, 5) in got
     assert dt.date(2024, 3, 8) not in got and dt.date(2024, 3, 9) not in got
+
+
+def test_stored_star_rebuilds_when_sources_change(spark, scratch):
+    from salesmart import jobs
+
+    src = data_dir("sf0.001")
+    for name in TABLES:
+        read_table(spark, src, name).write.parquet(f"{scratch}/{name}.parquet")
+    before = {r["Year"]: r["TotalRevenue"] for r in jobs.revenue_trend_yearly(spark, scratch).collect()}
+    again = {r["Year"]: r["TotalRevenue"] for r in jobs.revenue_trend_yearly(spark, scratch).collect()}
+    assert again == before
+    # A new delivery of lines: one more copy of every line of the first invoice.
+    lines = read_table(spark, scratch, "invoice_line")
+    first = lines.where(F.col("InvoiceId") == lines.agg(F.min("InvoiceId")).first()[0])
+    added = first.collect()
+    first.write.mode("append").parquet(f"{scratch}/invoice_line.parquet")
+    after = {r["Year"]: r["TotalRevenue"] for r in jobs.revenue_trend_yearly(spark, scratch).collect()}
+    assert after != before
+    assert sum(after.values()) - sum(before.values()) == sum(
+        (r["Quantity"] * r["UnitPrice"]) for r in added if r["Quantity"] is not None and r["UnitPrice"] is not None
+    )
