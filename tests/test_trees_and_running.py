@@ -84,6 +84,19 @@ def test_prior_max_matches_brute_force(spark):
         assert got[k] == (max(earlier) if earlier else None)
 
 
+def test_prior_max_sparse_keys_many_levels(spark):
+    import random
+    rnd = random.Random(11)
+    keys = sorted(rnd.sample(range(10**9), 300))
+    rows = [(k, rnd.randint(0, 10**6)) for k in keys]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    got = {r["k"]: r["p"] for r in prior_max_by_key(df, "k", "v", "p", block_width=7).collect()}
+    best = None
+    for k, v in rows:
+        assert got[k] == best
+        best = v if best is None else max(best, v)
+
+
 def test_late_invoices_flags_only_late_rows(spark):
     d = dt.datetime
     rows = [(1, d(2020, 1, 1)), (2, d(2020, 1, 10)), (3, d(2020, 1, 9, 1)), (4, d(2019, 12, 1)),
