@@ -26,14 +26,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _unpivot_counts(agg_row: DataFrame, table: str, pairs: list[tuple[str, str]], extra=None):
+def _unpivot_counts(agg_row: DataFrame, table: str, pairs: list[tuple[str, str]]):
     """Turn a one-row aggregate with one column per check into rows."""
-    extra = extra or {}
     rows = [
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(col).alias("column_name"),
-            *[F.lit(v).alias(k) for k, v in extra.get(col, {}).items()],
             F.col(alias).cast("bigint").alias("violations"),
         )
         for col, alias in pairs
@@ -189,11 +187,6 @@ def customer_key_conflicts(customer: DataFrame) -> DataFrame:
     )
 
 
-PROBLEM_CODES = (
-    "no_invoice_id", "unknown_invoice", "no_track_id", "unknown_track", "no_quantity", "no_price",
-)
-
-
 def line_problems(invoice_line: DataFrame, invoice: DataFrame, track: DataFrame) -> DataFrame:
     """Each invoice line (repeats kept) with the sorted list of its problem codes.
 

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import calendar_columns
-from salesmart.functions.revenue import line_revenue
 from salesmart.operators.joins import left_lookup
 from salesmart.sources.tables import TableReader
 
@@ -147,14 +146,8 @@ def invoice_chain(invoice: DataFrame, customer: DataFrame, employee: DataFrame)
     return inv.select("InvoiceId", "Customer_CustomerId", "Employee_EmployeeId")
 
 
-def fact_sales(
-    invoice_line: DataFrame,
-    invoice: DataFrame,
-    customer: DataFrame,
-    employee: DataFrame,
-) -> DataFrame:
-    """Each invoice line with its invoice, customer and support employee keys."""
-    chain = invoice_chain(invoice, customer, employee)
+def fact_from_chain(invoice_line: DataFrame, chain: DataFrame) -> DataFrame:
+    """Sales fact rows: each line left-matched to the invoice chain on InvoiceId."""
     f = left_lookup(
         invoice_line.select(*LINE_COLUMNS),
         chain,
@@ -169,6 +162,16 @@ def fact_sales(
     return f.select(*FACT_COLUMNS)
 
 
+def fact_sales(
+    invoice_line: DataFrame,
+    invoice: DataFrame,
+    customer: DataFrame,
+    employee: DataFrame,
+) -> DataFrame:
+    """Each invoice line with its invoice, customer and support employee keys."""
+    return fact_from_chain(invoice_line, invoice_chain(invoice, customer, employee))
+
+
 def sales_with_invoice_side(
     invoice_line: DataFrame,
     chain: DataFrame,
@@ -233,21 +236,10 @@ class StarModel:
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: self._fact())
-
-    def _fact(self) -> DataFrame:
-        f = left_lookup(
-            self.tables["invoice_line"].select(*LINE_COLUMNS),
-            self.invoice_chain,
-            "InvoiceId",
-            "InvoiceId",
-            {
-                "Date_dim_idDate_dim": "InvoiceId",
-                "Customer_CustomerId": "Customer_CustomerId",
-                "Employee_EmployeeId": "Employee_EmployeeId",
-            },
+        return self._get(
+            "fact_sales",
+            lambda: fact_from_chain(self.tables["invoice_line"], self.invoice_chain),
         )
-        return f.select(*FACT_COLUMNS)
 
     @property
     def dim_track(self) -> DataFrame:
@@ -307,6 +299,3 @@ class StarModel:
         return sales_with_invoice_side(
             self.tables["invoice_line"], self.invoice_chain, right, right_key, how
         )
-
-    def with_revenue(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("Revenue", line_revenue())

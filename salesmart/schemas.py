@@ -209,9 +209,6 @@ RELATIONS: tuple[Relation, ...] = (
     Relation("invoice_line", "TrackId", "track", "TrackId"),
 )
 
-# Tables whose row count does not grow with the business; safe to broadcast.
-FIXED_LOOKUPS = {"genre": 25, "media_type": 5}
-
 
 def not_null_columns() -> list[tuple[str, str]]:
     """The declared NOT NULL columns: every primary-key column."""

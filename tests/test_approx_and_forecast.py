@@ -10,7 +10,7 @@ from salesmart.plans import approx, forecast, reports
 from salesmart.plans.star import StarModel
 from salesmart.sources.tables import read_table
 
-from conftest import data_dir
+from tablesupport import data_dir
 
 
 def test_top_tracks_guarantee(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from salesmart import jobs
 
-from conftest import data_dir
+from tablesupport import data_dir
 
 REPORTS = ["top_albums", "top_artists", "top_artist_tracks", "album_track_revenue",
            "monthly_album_revenue", "top_tracks_per_artist", "revenue_by_genre",

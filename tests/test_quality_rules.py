@@ -8,7 +8,7 @@ from salesmart.plans import quality
 from salesmart.schemas import TABLES
 from salesmart.sources.tables import read_table
 
-from conftest import data_dir
+from tablesupport import data_dir
 
 
 def test_clean_missing_values_brute_force(spark):

@@ -11,7 +11,7 @@ import pytest
 from salesmart import jobs
 from salesmart.plans.sql import available, reference_sql
 
-from conftest import bag, data_dir, duck_for
+from tablesupport import bag, data_dir, duck_for
 
 _DUCKS = {}
 

@@ -15,7 +15,7 @@ from salesmart.schemas import TABLES
 from salesmart.sources.tables import read_table
 from salesmart.streaming import lines as S
 
-from conftest import bag, data_dir
+from tablesupport import bag, data_dir
 
 
 def _stage(spark, folder, db, location):
