@@ -58,41 +58,53 @@ def _insert(df: DataFrame, database: str, name: str) -> None:
     df.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
 
 
+def _load_one(
+    spark: SparkSession, export_root: str, database: str, location: str, name: str,
+    null_token: str | None,
+) -> tuple:
+    """Load one export by its table's policy; returns its outcome row."""
+    spec = TABLES[name]
+    path = export_path(export_root, spec)
+    if spec.load_policy == "skip":
+        res = load_skip_bad(spark, path, spec, null_token)
+        _insert(res.accepted, database, spec.name)
+        store_table(spark, res.rejected, database, spec.name + REJECTS_SUFFIX, location)
+        loaded = spark.table(f"`{database}`.`{spec.name}`").count()
+        rejected = spark.table(f"`{database}`.`{spec.name}{REJECTS_SUFFIX}`").count()
+        return (spec.name, loaded + rejected, loaded, rejected, "loaded")
+    try:
+        _insert(load_strict(spark, path, spec, null_token), database, spec.name)
+        loaded = spark.table(f"`{database}`.`{spec.name}`").count()
+        return (spec.name, loaded, loaded, 0, "loaded")
+    except (Py4JJavaError, PySparkException):
+        empty = spark.createDataFrame([], spark.table(f"`{database}`.`{spec.name}`").schema)
+        _insert(empty, database, spec.name)
+        checked = validate(read_raw(spark, path, spec), spec, null_token)
+        counts = checked.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.size("reasons") > 0).alias("bad")
+        ).first()
+        return (spec.name, counts["n"], 0, counts["bad"], "failed")
+
+
 def load_staging(
     spark: SparkSession, export_root: str, database: str, location: str,
-    null_token: str | None = "NULL",
+    null_token: str | None = "NULL", parallel: int = 3,
 ) -> DataFrame:
     """Load all eleven exports into the declared staging tables; one outcome row each.
 
     Strict tables fail as a whole on any bad row (their table is left empty);
     skip-bad tables store their good rows and keep the rejected rows with
     reasons in ``{table}_rejects``.  Repeated keys and dangling references
-    load unchecked.
+    load unchecked.  The loads are independent, so up to ``parallel`` of them
+    run at once.
     """
     declare_staging(spark, database, location)
-    outcomes = []
-    for spec in TABLES.values():
-        path = export_path(export_root, spec)
-        if spec.load_policy == "skip":
-            res = load_skip_bad(spark, path, spec, null_token)
-            _insert(res.accepted, database, spec.name)
-            store_table(spark, res.rejected, database, spec.name + REJECTS_SUFFIX, location)
-            loaded = spark.table(f"`{database}`.`{spec.name}`").count()
-            rejected = spark.table(f"`{database}`.`{spec.name}{REJECTS_SUFFIX}`").count()
-            outcomes.append((spec.name, loaded + rejected, loaded, rejected, "loaded"))
-            continue
-        try:
-            _insert(load_strict(spark, path, spec, null_token), database, spec.name)
-            loaded = spark.table(f"`{database}`.`{spec.name}`").count()
-            outcomes.append((spec.name, loaded, loaded, 0, "loaded"))
-        except (Py4JJavaError, PySparkException):
-            empty = spark.createDataFrame([], spark.table(f"`{database}`.`{spec.name}`").schema)
-            _insert(empty, database, spec.name)
-            checked = validate(read_raw(spark, path, spec), spec, null_token)
-            counts = checked.agg(
-                F.count(F.lit(1)).alias("n"), F.count_if(F.size("reasons") > 0).alias("bad")
-            ).first()
-            outcomes.append((spec.name, counts["n"], 0, counts["bad"], "failed"))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [
+            pool.submit(_load_one, spark, export_root, database, location, name, null_token)
+            for name in TABLES
+        ]
+        outcomes = [f.result() for f in futures]
     return spark.createDataFrame(outcomes, LOAD_REPORT_SCHEMA)
 
 
