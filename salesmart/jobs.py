@@ -223,6 +223,11 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_customers(_model(spark, root))
 
 
+def revenue_by_composer(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and tracks sold per composer name (co-writers each credited)."""
+    return reports.revenue_by_composer(_model(spark, root))
+
+
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: invoices, lines, revenue, first and last purchase."""
     return reports.customer_lifetime_summary(_model(spark, root))

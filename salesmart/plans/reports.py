@@ -435,3 +435,30 @@ def customer_cohort_retention(m: StarModel) -> DataFrame:
         F.col("since").cast("int").alias("MonthsSince"),
         "Customers",
     ).orderBy("CohortYear", "CohortMonth", "MonthsSince")
+
+
+# --------------------------------------------------------------------------
+# composers
+
+# Separators between the names in a track's Composer text: comma or ampersand.
+COMPOSER_SEPARATORS = r"\s*[,&]\s*"
+
+
+def revenue_by_composer(m: StarModel) -> DataFrame:
+    """Revenue and tracks sold per composer name.
+
+    A track's Composer text lists one or more names separated by commas or
+    ampersands; each named composer is credited with the whole revenue of the
+    tracks they wrote or co-wrote.  Names are trimmed and compared exactly;
+    tracks without a composer are left out.  Sales are summed per track first,
+    so only track-sized rows are split into names.
+    """
+    t = labelled_totals(m, m.fact_sales, ["Composer"])
+    names = t.where(F.col("Composer").isNotNull()).select(
+        "TrackId", "Revenue",
+        F.explode(F.split(F.trim("Composer"), COMPOSER_SEPARATORS)).alias("name"),
+    ).where(F.col("name") != "")
+    per_track = names.distinct()
+    return per_track.groupBy(F.col("name").alias("Composer")).agg(
+        F.countDistinct("TrackId").alias("Tracks"), _sum_rev().alias("TotalRevenue")
+    ).orderBy(F.desc_nulls_last("TotalRevenue"), F.asc("Composer"))

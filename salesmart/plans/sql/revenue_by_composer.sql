@@ -1,0 +1,56 @@
+WITH
+dim_track AS (
+  SELECT DISTINCT t.TrackId, t.Name, t.AlbumId, t.MediaTypeId, t.GenreId, t.Composer,
+         t.Milliseconds, t.Bytes, t.UnitPrice, al.Title AS Album, ar.Name AS Artist,
+         mt.Name AS MediaType, g.Name AS Genre
+  FROM track t
+  LEFT JOIN album al ON t.AlbumId = al.AlbumId
+  LEFT JOIN artist ar ON al.ArtistId = ar.ArtistId
+  LEFT JOIN media_type mt ON t.MediaTypeId = mt.MediaTypeId
+  LEFT JOIN genre g ON t.GenreId = g.GenreId
+),
+fact_sales AS (
+  SELECT il.InvoiceLineId, il.InvoiceId, il.TrackId, il.UnitPrice, il.Quantity,
+         e.EmployeeId AS Employee_EmployeeId, c.CustomerId AS Customer_CustomerId,
+         i.InvoiceId AS Date_dim_idDate_dim
+  FROM invoice_line il
+  LEFT JOIN invoice i ON il.InvoiceId = i.InvoiceId
+  LEFT JOIN store_customer c ON i.CustomerId = c.CustomerId
+  LEFT JOIN employee e ON c.SupportRepId = e.EmployeeId
+),
+dim_date AS (
+  SELECT idDate_dim, "Timestamp",
+         CAST(dayofmonth("Timestamp") AS INTEGER) AS "Day",
+         CAST(dayofweek("Timestamp") + 1 AS INTEGER) AS DayOfWeek,
+         dayname("Timestamp") AS DayOfWeekString,
+         CAST(month("Timestamp") AS INTEGER) AS "Month",
+         monthname("Timestamp") AS MonthString,
+         CAST(year("Timestamp") AS INTEGER) AS "Year",
+         CAST(weekofyear("Timestamp") AS INTEGER) AS Week,
+         CAST(quarter("Timestamp") AS INTEGER) AS Quarter
+  FROM (SELECT DISTINCT InvoiceId AS idDate_dim, InvoiceDate AS "Timestamp" FROM invoice)
+),
+dim_invoice AS (
+  SELECT DISTINCT InvoiceId, InvoiceDate, BillingAddress, BillingCity, BillingState,
+         BillingCountry, BillingPostalCode, Total
+  FROM invoice
+),
+sales AS (
+  SELECT fs.*, t.Name, t.Album, t.Artist, t.MediaType, t.Genre,
+         fs.Quantity * fs.UnitPrice AS Revenue
+  FROM fact_sales fs JOIN dim_track t ON fs.TrackId = t.TrackId
+),
+dated AS (
+  SELECT fs.*, d.*, fs.Quantity * fs.UnitPrice AS Revenue
+  FROM fact_sales fs JOIN dim_date d ON fs.Date_dim_idDate_dim = d.idDate_dim
+),
+dated_sales AS (
+  SELECT s.*, d."Timestamp", d."Year", d."Month", d.MonthString, d.Quarter
+  FROM sales s JOIN dim_date d ON s.Date_dim_idDate_dim = d.idDate_dim
+),
+per AS (SELECT TrackId, SUM(Revenue) AS Revenue FROM sales GROUP BY TrackId),
+labelled AS (SELECT p.TrackId, p.Revenue, t.Composer FROM per p JOIN dim_track t ON p.TrackId = t.TrackId),
+names AS (SELECT DISTINCT TrackId, Revenue, unnest(string_split_regex(trim(Composer), '\s*[,&]\s*')) AS name
+  FROM labelled WHERE Composer IS NOT NULL)
+SELECT name AS Composer, COUNT(DISTINCT TrackId) AS Tracks, CAST(SUM(Revenue) AS DECIMAL(38,2)) AS TotalRevenue
+FROM names WHERE name <> '' GROUP BY name ORDER BY TotalRevenue DESC NULLS LAST, Composer
