@@ -228,6 +228,11 @@ def revenue_by_composer(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_composer(_model(spark, root))
 
 
+def playlist_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue earned by the distinct tracks each playlist features."""
+    return reports.playlist_revenue(_model(spark, root))
+
+
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: invoices, lines, revenue, first and last purchase."""
     return reports.customer_lifetime_summary(_model(spark, root))

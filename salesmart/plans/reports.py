@@ -462,3 +462,33 @@ def revenue_by_composer(m: StarModel) -> DataFrame:
     return per_track.groupBy(F.col("name").alias("Composer")).agg(
         F.countDistinct("TrackId").alias("Tracks"), _sum_rev().alias("TotalRevenue")
     ).orderBy(F.desc_nulls_last("TotalRevenue"), F.asc("Composer"))
+
+
+# --------------------------------------------------------------------------
+# playlists
+
+
+def playlist_revenue(m: StarModel) -> DataFrame:
+    """Revenue earned by the tracks each playlist features.
+
+    Per playlist row: SoldTracks = its distinct tracks with at least one sale,
+    TotalRevenue = the summed sales revenue of its distinct tracks (NULL when
+    none sold).  Sales are summed per track first; a track that sits in many
+    playlists is then joined as one row per playlist entry pair, never as its
+    individual sales.
+    """
+    sold = track_totals(m.fact_sales.where(F.col("TrackId").isNotNull())).select(
+        "TrackId", "Revenue"
+    )
+    pairs = m.tables["playlist_track"].where(F.col("TrackId").isNotNull()).select(
+        "PlaylistId", "TrackId"
+    ).distinct()
+    per = pairs.join(sold, "TrackId", "inner").groupBy("PlaylistId").agg(
+        F.count(F.lit(1)).alias("SoldTracks"), _sum_rev().alias("TotalRevenue")
+    )
+    out = m.tables["playlist"].select("PlaylistId", "Name").join(per, "PlaylistId", "left")
+    return out.select(
+        "PlaylistId", "Name",
+        F.coalesce("SoldTracks", F.lit(0)).cast("bigint").alias("SoldTracks"),
+        "TotalRevenue",
+    ).orderBy(F.desc_nulls_last("TotalRevenue"), "PlaylistId")
