@@ -1,9 +1,8 @@
 """Join helpers that keep skewed and NULL keys from piling into one task.
 
-* :func:`left_lookup` is a left equi-join that routes rows with a NULL key
-  around the shuffle: they can never match, so they are emitted with NULL
-  lookup columns directly.  Without this, every NULL-keyed row of a large
-  table hashes to the same shuffle partition.
+* :func:`left_lookup` is a left equi-join that spreads rows with a NULL key
+  over the shuffle partitions instead of hashing them all to one; they can
+  never match and come out with NULL lookup columns.
 * :func:`bounded_broadcast` broadcasts a side only after proving it has at
   most ``max_rows`` rows; otherwise the join is left to the planner (sort-merge
   with adaptive skew splitting).
@@ -42,8 +41,13 @@ def left_lookup(
     ``right_cols`` maps output name -> right column name.  A key matching k
     right rows yields k rows; no match or a NULL key keeps the left row with
     NULLs.  ``broadcast_right`` should only be set for a size-checked side.
-    ``split_null_keys=False`` skips the NULL-key routing, for joins that are
-    broadcast anyway or whose NULL keys are known to be few.
+
+    NULL keys can never match, but hashed as they are they would all land in
+    one shuffle partition.  So the join runs on ``coalesce(key, hash(row))``
+    with ``key IS NOT NULL`` as an extra condition: NULL-keyed rows spread
+    over the partitions by their content, still match nothing, and the left
+    input is read once.  ``split_null_keys=False`` joins on the key as it is,
+    for joins that are broadcast anyway.
     """
     r = right.select(
         F.col(right_key).alias("__rk"),
@@ -53,10 +57,7 @@ def left_lookup(
         r = F.broadcast(r)
     if not split_null_keys:
         return left.join(r, left[left_key] == r["__rk"], "left").drop("__rk")
-    keyed = left.where(F.col(left_key).isNotNull())
-    matched = keyed.join(r, keyed[left_key] == r["__rk"], "left").drop("__rk")
-    nulls = left.where(F.col(left_key).isNull()).select(
-        "*",
-        *[F.lit(None).alias(out) for out in right_cols],
-    )
-    return matched.unionByName(nulls)
+    spread = F.xxhash64(*[F.col(c) for c in left.columns])
+    keyed = left.withColumn("__lk", F.coalesce(F.col(left_key), spread))
+    cond = (keyed["__lk"] == r["__rk"]) & keyed[left_key].isNotNull()
+    return keyed.join(r, cond, "left").drop("__lk", "__rk")
