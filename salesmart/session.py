@@ -17,8 +17,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed join partitions.
+# Broadcast joins are chosen only from sizes measured at run time (the static
+# planner's estimate comes from compressed file sizes and can be far too low),
+# so no side that grows with the data is broadcast on a guess.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
