@@ -39,3 +39,22 @@ def test_track_totals_aggregate_before_track_join(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     # the per-track partial sum sits below the join to the track dimension
     assert plan.index("Join Inner") < plan.rindex("Aggregate [TrackId")
+
+
+def test_recommended_settings_leave_broadcasts_to_runtime_sizes(spark):
+    from salesmart.plans.star import StarModel
+    from salesmart.session import RECOMMENDED_CONF, apply_recommended_conf
+
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    apply_recommended_conf(spark)
+    try:
+        fact = StarModel.read(spark, data_dir("sf0.001")).fact_sales
+        initial = fact._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" not in initial
+        assert "SortMergeJoin" in initial
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
