@@ -426,8 +426,13 @@ def customer_cohort_retention(m: StarModel) -> DataFrame:
         F.col("Customer_CustomerId").alias("c"),
         (F.col("Year") * 12 + F.col("Month") - 1).alias("mi"),
     ).distinct()
-    cohort = months.groupBy("c").agg(F.min("mi").alias("cohort"))
-    df = months.join(cohort, "c").groupBy("cohort", (F.col("mi") - F.col("cohort")).alias("since"))
+    # A customer's distinct purchase months are few (one row per calendar
+    # month), so the first month comes from a window over them rather than
+    # from an aggregate joined back.
+    first = F.min("mi").over(Window.partitionBy("c"))
+    df = months.withColumn("cohort", first).groupBy(
+        "cohort", (F.col("mi") - F.col("cohort")).alias("since")
+    )
     out = df.agg(F.count(F.lit(1)).alias("Customers"))
     return out.select(
         F.floor(F.col("cohort") / 12).cast("int").alias("CohortYear"),
