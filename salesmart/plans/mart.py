@@ -25,6 +25,14 @@ from salesmart.session import workspace
 from salesmart.sources.tables import TableReader
 
 TAG_TABLE = "built_from"
+# The stored fact carries its invoice key with NULLs replaced by a hash of the
+# row.  Bucketing on that column co-locates the fact with the date and invoice
+# dimensions (bucketed alike on the invoice key), while lines without an
+# invoice spread over all buckets instead of filling one.
+DATE_BUCKET = "date_bucket_key"
+MART_BUCKETS = {"fact_sales": DATE_BUCKET, "dim_date": "idDate_dim", "dim_invoice": "InvoiceId"}
+# Bumped whenever the stored layout changes, so an older stored star is rebuilt.
+LAYOUT_VERSION = "2"
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
@@ -52,17 +60,26 @@ def _stored_tag(spark: SparkSession, database: str) -> str | None:
 def stored_star(spark: SparkSession, root: str) -> StarModel:
     """A model over the stored star for ``root``, building it first if needed."""
     database, location = workspace(spark, "mart", root)
-    tag = source_fingerprint(spark, root)
+    tag = f"{LAYOUT_VERSION}:{source_fingerprint(spark, root)}"
     current = _stored_tag(spark, database) == tag and all(
         table_exists(spark, database, n) for n in STAR_TABLES
     )
     if not current:
-        store_all(spark, star_frames(TableReader(spark, root)), database, location)
+        frames = star_frames(TableReader(spark, root))
+        fact = frames["fact_sales"]
+        frames["fact_sales"] = fact.withColumn(
+            DATE_BUCKET,
+            F.coalesce(F.col("Date_dim_idDate_dim"), F.xxhash64(*[F.col(c) for c in fact.columns])),
+        )
+        # Dimension rows without a key can never be joined; they are not stored here.
+        frames["dim_date"] = frames["dim_date"].where(F.col("idDate_dim").isNotNull())
+        frames["dim_invoice"] = frames["dim_invoice"].where(F.col("InvoiceId").isNotNull())
+        store_all(spark, frames, database, location, buckets=MART_BUCKETS)
         store_table(
             spark, spark.range(1).select(F.lit(tag).alias("fingerprint")), database, TAG_TABLE,
             location,
         )
     frames = {n: spark.table(f"`{database}`.`{n}`") for n in STAR_TABLES}
-    model = StarModel.from_stored(frames)
+    model = StarModel.from_stored(frames, bucket_key=DATE_BUCKET)
     model.tables = TableReader(spark, root)
     return model

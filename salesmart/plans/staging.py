@@ -27,9 +27,6 @@ from salesmart.sources.csv_load import export_path, load_skip_bad, load_strict,
 
 STAR_TABLES = ("dim_employee", "dim_customer", "dim_track", "dim_invoice", "dim_date", "fact_sales")
 REJECTS_SUFFIX = "_rejects"
-# Star tables joined on the invoice key are bucketed alike on it, so reports
-# join the stored fact to its date or invoice dimension without a shuffle.
-STAR_BUCKETS = {"fact_sales": "Date_dim_idDate_dim", "dim_date": "idDate_dim", "dim_invoice": "InvoiceId"}
 
 LOAD_REPORT_SCHEMA = T.StructType(
     [
@@ -123,19 +120,21 @@ def star_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def store_all(
     spark: SparkSession, frames: dict[str, DataFrame], database: str, location: str,
-    parallel: int = 3,
+    parallel: int = 3, buckets: dict[str, str] | None = None,
 ) -> None:
     """Store several independent tables, submitting up to ``parallel`` jobs at once.
 
     The builds share no intermediate results, so running them side by side
-    keeps the cluster busy when one build alone cannot fill it.
+    keeps the cluster busy when one build alone cannot fill it.  ``buckets``
+    maps a table name to the column it is bucketed on.
     """
+    buckets = buckets or {}
     ensure_database(spark, database, location)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [
             pool.submit(
                 store_table, spark, df, database, name, location, "overwrite",
-                STAR_BUCKETS.get(name),
+                buckets.get(name),
             )
             for name, df in frames.items()
         ]

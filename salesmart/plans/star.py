@@ -215,19 +215,22 @@ class StarModel:
     tables: dict[str, DataFrame]
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     stored: bool = False
+    bucket_key: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "StarModel":
         return cls(TableReader(spark, root))
 
     @classmethod
-    def from_stored(cls, frames: dict[str, DataFrame]) -> "StarModel":
+    def from_stored(cls, frames: dict[str, DataFrame], bucket_key: str | None = None) -> "StarModel":
         """A model over already stored star tables (fact_sales, dim_track, dim_date, ...).
 
         Reports then scan the stored tables; invoice-keyed joins go straight
-        from the fact to the dimension.
+        from the fact to the dimension.  ``bucket_key`` names a fact column
+        equal to the invoice key where that is set (and spread otherwise) on
+        which the fact is bucketed like its invoice-keyed dimensions.
         """
-        return cls({}, dict(frames), stored=True)
+        return cls({}, dict(frames), stored=True, bucket_key=bucket_key)
 
     def _get(self, name, build):
         if name not in self._cache:
@@ -290,6 +293,10 @@ class StarModel:
         if self.stored:
             f = self.fact_sales
             carried = {c: c for c in right.columns if c not in f.columns}
+            if self.bucket_key is not None:
+                r = right.select(F.col(right_key).alias("__right_key"), *carried)
+                cond = (f[self.bucket_key] == r["__right_key"]) & f["Date_dim_idDate_dim"].isNotNull()
+                return f.join(r, cond, how).drop("__right_key")
             if how == "left":
                 return left_lookup(f, right, "Date_dim_idDate_dim", right_key, carried)
             r = right.select(F.col(right_key).alias("__right_key"), *carried)
