@@ -155,3 +155,15 @@ def test_stored_star_rebuilds_when_sources_change(spark, scratch):
     assert sum(after.values()) - sum(before.values()) == sum(
         (r["Quantity"] * r["UnitPrice"]) for r in added if r["Quantity"] is not None and r["UnitPrice"] is not None
     )
+
+
+def test_stored_fact_spreads_lines_without_invoice_over_buckets(spark):
+    from salesmart.plans.mart import DATE_BUCKET, stored_star
+
+    m = stored_star(spark, data_dir("odd"))
+    orphans = m.fact_sales.where(F.col("Date_dim_idDate_dim").isNull())
+    assert orphans.count() > 20
+    files = orphans.select(F.input_file_name().alias("f")).distinct().count()
+    assert files > 1
+    keyed = m.fact_sales.where(F.col("Date_dim_idDate_dim").isNotNull())
+    assert keyed.where(F.col(DATE_BUCKET) != F.col("Date_dim_idDate_dim")).count() == 0
