@@ -3,9 +3,9 @@
 * :func:`left_lookup` is a left equi-join that spreads rows with a NULL key
   over the shuffle partitions instead of hashing them all to one; they can
   never match and come out with NULL lookup columns.
-* :func:`bounded_broadcast` broadcasts a side only after proving it has at
-  most ``max_rows`` rows; otherwise the join is left to the planner (sort-merge
-  with adaptive skew splitting).
+
+Which side to broadcast is left to Spark's adaptive execution, which decides
+from sizes measured at run time (see :mod:`salesmart.session`).
 """
 
 from __future__ import annotations
@@ -13,19 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast side is copied to every executor; keep it small.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
 
 def left_lookup(
     left: DataFrame,
@@ -33,28 +20,25 @@ def left_lookup(
     left_key: str,
     right_key: str,
     right_cols: dict[str, str],
-    broadcast_right: bool = False,
     split_null_keys: bool = True,
 ) -> DataFrame:
     """Left equi-join ``left.left_key = right.right_key`` adding renamed right columns.
 
     ``right_cols`` maps output name -> right column name.  A key matching k
     right rows yields k rows; no match or a NULL key keeps the left row with
-    NULLs.  ``broadcast_right`` should only be set for a size-checked side.
+    NULLs.
 
     NULL keys can never match, but hashed as they are they would all land in
     one shuffle partition.  So the join runs on ``coalesce(key, hash(row))``
     with ``key IS NOT NULL`` as an extra condition: NULL-keyed rows spread
     over the partitions by their content, still match nothing, and the left
     input is read once.  ``split_null_keys=False`` joins on the key as it is,
-    for joins that are broadcast anyway.
+    for small lookups that Spark broadcasts once it has measured them.
     """
     r = right.select(
         F.col(right_key).alias("__rk"),
         *[F.col(src).alias(out) for out, src in right_cols.items()],
     )
-    if broadcast_right:
-        r = F.broadcast(r)
     if not split_null_keys:
         return left.join(r, left[left_key] == r["__rk"], "left").drop("__rk")
     spread = F.xxhash64(*[F.col(c) for c in left.columns])
