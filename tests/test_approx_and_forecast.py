@@ -86,3 +86,42 @@ def test_seasonal_forecast_shape(spark):
     out = jobs.seasonal_revenue_forecast(spark, data_dir("sf0.001"))
     totals = out.where("Series = 'total'").collect()
     assert len(totals) == 12 and all(r["AlbumName"] is None for r in totals)
+
+
+def test_seasonal_forecast_matches_numpy(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for album in ("A", None):
+        for mi in range(2019 * 12, 2019 * 12 + 30):
+            if rnd.random() < 0.15:
+                continue  # months without sales have no row
+            rows.append((album, mi // 12, mi % 12 + 1, float(100 + (mi % 12) * 7 + rnd.randint(0, 20))))
+    df = spark.createDataFrame(rows, "AlbumName string, Year int, Month int, TotalRevenue double")
+    got = {
+        (r["Series"], r["AlbumName"], r["Year"], r["Month"]): r["ForecastRevenue"]
+        for r in forecast.seasonal_revenue_forecast(df).collect()
+    }
+
+    def expected(series_rows):
+        t = np.array([y * 12 + m - 1 for y, m, _ in series_rows], dtype=float)
+        v = np.array([x for _, _, x in series_rows])
+        b, a = np.polyfit(t, v, 1)
+        resid = v - (a + b * t)
+        season = {k: resid[(t % 12) == k].mean() for k in set((t % 12).astype(int))}
+        last = int(t.max())
+        return {
+            (mi // 12, mi % 12 + 1): a + b * mi + season.get(mi % 12, 0.0)
+            for mi in range(last + 1, last + 13)
+        }
+
+    for album in ("A", None):
+        mine = [(y, m, x) for al, y, m, x in rows if al == album]
+        for (y, m), want in expected(mine).items():
+            assert abs(got[("album", album, y, m)] - want) < 1e-6
+    totals = {}
+    for _, y, m, x in rows:
+        totals[(y, m)] = totals.get((y, m), 0.0) + x
+    for (y, m), want in expected([(y, m, x) for (y, m), x in sorted(totals.items())]).items():
+        assert abs(got[("total", None, y, m)] - want) < 1e-6
