@@ -125,3 +125,19 @@ def test_seasonal_forecast_matches_numpy(spark):
         totals[(y, m)] = totals.get((y, m), 0.0) + x
     for (y, m), want in expected([(y, m, x) for (y, m), x in sorted(totals.items())]).items():
         assert abs(got[("total", None, y, m)] - want) < 1e-6
+
+
+def test_approximations_on_empty_and_customerless_input(spark):
+    import decimal
+
+    inv = spark.createDataFrame([(1, None), (2, None)], "InvoiceId bigint, Total decimal(10,2)")
+    rows = approx.approx_invoice_total_quantiles(inv).collect()
+    assert len(rows) == 7 and all(r["TotalAtPercentile"] is None for r in rows)
+    fact = spark.createDataFrame(
+        [(1, None, 1, decimal.Decimal("1.00")), (2, 5, 1, decimal.Decimal("1.00"))],
+        "TrackId bigint, Customer_CustomerId bigint, Quantity bigint, UnitPrice decimal(10,2)",
+    )
+    dim = spark.createDataFrame([(1, "Lonely"), (2, "Known")], "TrackId bigint, Album string")
+    got = {r["AlbumName"]: r["CustomersEstimate"]
+           for r in approx.approx_distinct_customers_per_album(fact, dim).collect()}
+    assert got == {"Lonely": 0, "Known": 1}
