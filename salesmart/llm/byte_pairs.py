@@ -39,7 +39,9 @@ UNIT_ENDS = (r"([^\pZ\t-\r\x{85}])([\pZ\t-\r\x{85}])", r"(\pL)([^\pL\pN\pZ\x00-\
 MARK = "\x01"
 
 LONG_PIECE = 64
-PIECES_PER_QUERY = 50_000
+PIECES_PER_QUERY = 25_000
+TEXT_AT_ONCE = 3 << 20
+UNITS_KEPT = 300_000
 
 MERGE_LEFTMOST = """
 WITH RECURSIVE state(step, piece, pos, next, token) AS (
@@ -117,7 +119,7 @@ class BytePairs:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.units = IdTable(self._encode_units)
+        self.units = IdTable(self._encode_units, limit=UNITS_KEPT)
         self.tables: set[str] = set()
 
     def _table(self, name: str, **columns) -> None:
@@ -245,7 +247,7 @@ def encode(documents: DataFrame, ranks_path: str, key: str = "doc_id", text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 flat, size = pairs.encode(part.column("text"))
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_pairs, token_files
-from salesmart.llm.shared import new_folder
+from salesmart.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, quality, token_files, web_archives
+from salesmart.llm.shared import new_folder, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,42 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def exact_duplicates_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the one of its equals that stays, the one with the largest id."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    marked = exact_duplicates.mark_duplicates(documents, largest=True)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all sources at weights 5, 2 and 1 in turn to one and a half times their words.
+
+    Per document: its words, its source's words and target, and the words taken.
+    """
+    documents = _table(spark, folder, "documents")
+    sized = stored(documents.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
+    sources = mixing.weights_in_turn(mixing.source_sizes(sized), (5, 2, 1))
+    targets = mixing.target_sizes(sources, share=1.5, most=2.0)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixing.with_copies(sized, targets).select("doc_id", "size", "source_size", "target", taken)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and report each page's record."""
+    output = new_folder(spark, "archives")
+    web_archives.write_archives(_table(spark, folder, "pages"), output)
+    return web_archives.merged_index(spark, output).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "time"
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of five-word shingles and its component of near duplicates."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text's evidence of quality, its site's, both together, and whether it stays."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
