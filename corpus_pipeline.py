@@ -43,10 +43,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, checked by decoding them again."""
+    """The token ids of every document, and the bytes of text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", "tokens", F.octet_length("bytes").alias("text_bytes"))
+    encoded = byte_pairs.encode(docs, ranks, decoded="bytes")
+    return encoded.select("doc_id", "tokens", F.octet_length("bytes").alias("text_bytes"))
 
 
 STAGES = [

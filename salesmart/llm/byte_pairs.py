@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columnar import IdTable, filled, flat_lists, ragged_take, row_sums, text_slices
+from salesmart.llm.columnar import IdTable, filled, flat_lists, ragged_take, releasing, row_sums, text_slices
 
 # How the vocabulary's texts are cut before merging: contractions, words,
 # numbers and symbols with one space before them, and white space.
@@ -40,8 +40,9 @@ MARK = "\x01"
 
 LONG_PIECE = 64
 PIECES_PER_QUERY = 25_000
-TEXT_AT_ONCE = 3 << 20
-UNITS_KEPT = 300_000
+TEXT_AT_ONCE = 2 << 20
+UNITS_KEPT = 150_000
+DOCUMENTS_AT_ONCE = 256
 
 MERGE_LEFTMOST = """
 WITH RECURSIVE state(step, piece, pos, next, token) AS (
@@ -117,7 +118,7 @@ class BytePairs:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.units = IdTable(self._encode_units, limit=UNITS_KEPT)
         self.tables: set[str] = set()
@@ -220,6 +221,21 @@ class BytePairs:
             texts[doc] = text.encode("latin-1")
         return texts
 
+    def decode_all(self, flat: np.ndarray, size: np.ndarray) -> list[bytes]:
+        """Like ``decode``, for any number of texts."""
+        if len(flat) and not 0 <= flat.min() <= flat.max() < len(self.ranks):
+            raise ValueError("a token id is not in the vocabulary")
+        found, start = [], 0
+        for first in range(0, len(size), DOCUMENTS_AT_ONCE):
+            part = size[first : first + DOCUMENTS_AT_ONCE]
+            found += self.decode(flat[start : start + part.sum()], part)
+            start += part.sum()
+        return found
+
+    def rest(self) -> None:
+        """Give memory back at the end of a task; the worker may do other work next."""
+        self.units.clear()
+
 
 def _units(text: str) -> list[str]:
     """White space with what follows it, for texts that hold the mark themselves."""
@@ -236,26 +252,40 @@ def _shared(documents: DataFrame, ranks_path: str):
         return documents.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(documents: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(
+    documents: DataFrame,
+    ranks_path: str,
+    key: str = "doc_id",
+    text: str = "text",
+    decoded: str | None = None,
+) -> DataFrame:
     """Token ids of every whole text: columns ``key`` and ``tokens`` (array of int).
 
+    With ``decoded``, a column of that name holds the bytes that the ids decode to,
+    from the same Python workers, so that a copy of the vocabulary serves both.
     Null and empty texts have no tokens; repeated rows each give a row; further
     columns of ``documents`` are not read.  An empty table gives an empty table.
     """
     shared = _shared(documents, ranks_path)
+    names = ["key", "tokens"] + (["decoded"] if decoded else [])
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
         for batch in batches:
             for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 flat, size = pairs.encode(part.column("text"))
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column("key"), tokens], ["key", "tokens"])
+                columns = [part.column("key"), pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))]
+                if decoded:
+                    columns.append(pa.array(pairs.decode_all(flat, size), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+        pairs.rest()
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, tokens array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, tokens array<int>" + (", decoded binary" if decoded else "")
+    return rows.mapInArrow(run, schema).toDF(key, "tokens", *([decoded] if decoded else []))
 
 
 def decode(encoded: DataFrame, ranks_path: str, tokens: str = "tokens", output: str = "bytes") -> DataFrame:
@@ -265,24 +295,18 @@ def decode(encoded: DataFrame, ranks_path: str, tokens: str = "tokens", output:
     vocabulary is an error.  A column already named ``output`` is replaced.
     """
     shared = _shared(encoded, ranks_path)
-    kept = [c for c in encoded.columns if c != output]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
         for batch in batches:
-            found = []
             ids, size = flat_lists(pc.fill_null(batch.column(tokens), []))
-            flat, ends = ids.to_numpy(zero_copy_only=False), np.cumsum(size)
-            if len(flat) and not 0 <= flat.min() <= flat.max() < len(pairs.ranks):
-                raise ValueError("a token id is not in the vocabulary")
-            for first in range(0, len(size), 512):
-                part = size[first : first + 512]
-                begin = ends[first] - size[first]
-                found += pairs.decode(flat[begin : begin + part.sum()], part)
+            found = pairs.decode_all(ids.to_numpy(zero_copy_only=False), size)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, output]
             )
+        pairs.rest()
 
-    rows = encoded.select(*kept)
+    rows = encoded.select(*[c for c in encoded.columns if c != output])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     return rows.mapInArrow(run, f"{fields}, `{output}` binary")

@@ -6,13 +6,25 @@ compiled code and Python sees each distinct word of a batch only once.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """For functions of Arrow batches: give back what Arrow holds in reserve once a task ends."""
+
+    @functools.wraps(run)
+    def wrapped(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return wrapped
 
 
 def text_slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -60,9 +72,9 @@ class IdTable:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.rows: dict[str, int] = {}
         self.flat = np.empty(0, np.int32)
         self.start = np.empty(0, np.int64)
@@ -73,7 +85,7 @@ class IdTable:
         coded = strings.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.rows) > self.limit:
-            self._clear()
+            self.clear()
         rows = self.rows
         new = [s for s in distinct if s not in rows]
         if new:

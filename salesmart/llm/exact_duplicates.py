@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.columnar import releasing
 from salesmart.llm.groups import with_group
 from salesmart.llm.shared import stored
 
@@ -138,6 +139,7 @@ def _walk(top: _Node) -> Iterator[tuple[_Node, bytes]]:
 def _merged(rows: DataFrame, largest: bool) -> DataFrame:
     """One row per distinct text of a partition: text, owner, copies."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PatriciaTrie(largest)
         for batch in batches:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columnar import filled, flat_lists, text_slices
+from salesmart.llm.columnar import filled, flat_lists, releasing, text_slices
 from salesmart.llm.components import connected_components
 from salesmart.llm.groups import with_group
 from salesmart.llm.shared import stored
@@ -38,6 +38,7 @@ BUCKETS = 256
 HOT_SHARE = 100
 BLOCK = 1_000
 PARTS = 16
+TEXT_AT_ONCE = 4 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
@@ -81,6 +82,7 @@ def _prefix(size, percent: int):
 def _sizes(documents: DataFrame, words: int) -> DataFrame:
     """Stored rows (doc, set_id, n_shingles), and rows (shingle, found) of locally frequent shingles."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -119,10 +121,11 @@ def _shared_shingles(documents: DataFrame, hot: DataFrame, words: int, percent:
     names = ["bucket", "slice", "owners", "shingles", "docs", "sizes"]
     schema = "bucket int, slice long, owners binary, shingles binary, docs binary, sizes binary"
 
+    @releasing
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = known.value
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 docs = part.column("doc").to_numpy(zero_copy_only=False).astype(np.int64)
                 sets = shingle_sets(part.column("text"), words)
                 sizes = np.array([len(s) for s in sets], np.int64)
@@ -145,6 +148,7 @@ def _shared_shingles(documents: DataFrame, hot: DataFrame, words: int, percent:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = defaultdict(list)
         for batch in batches:
@@ -170,6 +174,7 @@ def _shared_shingles(documents: DataFrame, hot: DataFrame, words: int, percent:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
+    @releasing
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = defaultdict(list)
         for batch in batches:

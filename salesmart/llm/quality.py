@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columnar import filled, flat_lists, row_sums, text_slices
+from salesmart.llm.columnar import filled, flat_lists, releasing, row_sums, text_slices
 from salesmart.llm.groups import with_group
 from salesmart.llm.shared import stored
 
@@ -71,6 +71,7 @@ def _statistics(documents: DataFrame, key: str, text: str, levels: Sequence[str]
     rows = documents.select(F.col(key).alias("doc"), *paths, F.col(text).alias("text"))
     kept = rows.columns[:-1]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):

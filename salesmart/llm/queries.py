@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, quality, token_files, web_archives
+from salesmart.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, nearest_neighbours, quality, token_files, web_archives
 from salesmart.llm.shared import new_folder, stored
 
 
@@ -44,8 +44,8 @@ def token_positions(spark: SparkSession, folder: str, tokenizers: str | None = N
 def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode all documents to byte-level BPE ids, decode them, and report both sides' digests."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
-    encoded = byte_pairs.encode(_table(spark, folder, "documents"), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    encoded = byte_pairs.encode(_table(spark, folder, "documents"), ranks, decoded="bytes")
+    return encoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -90,3 +90,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its text's evidence of quality, its site's, both together, and whether it stays."""
     return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)

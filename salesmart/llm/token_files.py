@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.columnar import IdTable, filled, flat_lists, row_sums, text_slices
+from salesmart.llm.columnar import IdTable, filled, flat_lists, releasing, row_sums, text_slices
 from salesmart.llm.shared import file_system
 
 SKIPPABLE_FRAME = 0x184D2A5E
@@ -164,6 +164,7 @@ def write_token_files(
     files, root = file_system(folder)
     files.create_dir(root, recursive=True)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
@@ -209,6 +210,7 @@ def read_token_files(
     table = [(p.file, start) for p, start in zip(parts, starts, strict=False)]
     wanted = None if keys is None else frozenset(keys)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = file_system(folder)
         for row in (row for batch in batches for row in batch.to_pylist()):

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.columnar import text_slices
+from salesmart.llm.columnar import releasing, text_slices
 from salesmart.llm.groups import with_group
 from salesmart.llm.shared import file_system, stored
 
@@ -226,6 +226,7 @@ def write_archives(
     files, root = file_system(folder)
     files.create_dir(root, recursive=True)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
@@ -267,6 +268,7 @@ def merged_index(spark: SparkSession, folder: str) -> DataFrame:
     archives = max(1, manifest.count())
     cuts = _boundaries(manifest, archives)
 
+    @releasing
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = file_system(folder)
         for archive in (a for batch in batches for a in batch.column("archive").to_pylist()):
@@ -276,6 +278,7 @@ def merged_index(spark: SparkSession, folder: str) -> DataFrame:
                 columns = [pa.array([number], pa.int32()), pa.array([list(captures)], pa.list_(CAPTURE))]
                 yield pa.RecordBatch.from_arrays(columns, ["range", "captures"])
 
+    @releasing
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = LoserTree([run for batch in batches for run in batch.column("captures").to_pylist()])
         captures = iter(tree)
