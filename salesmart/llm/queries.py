@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, nearest_neighbours, quality, token_files, web_archives
+from salesmart.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, nearest_neighbours, personal_data, quality, token_files, web_archives
 from salesmart.llm.shared import new_folder, stored
 
 
@@ -96,3 +96,16 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest other vectors of every vector whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many emails, addresses, cards and telephone numbers it holds, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = F.transform("checked", lambda s: s["kind"])
+    counts = [
+        (F.size("checked") - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{kind}")
+        for number, kind in enumerate(personal_data.PATTERNS)
+    ]
+    every = personal_data.span_text(F.array_sort(F.concat("checked", "added")))
+    digest = F.sha2(personal_data.span_text(F.col("checked")), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), every.alias("spans"))
