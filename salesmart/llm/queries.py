@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, nearest_neighbours, personal_data, quality, token_files, web_archives
+from salesmart.llm import byte_pairs, exact_duplicates, language_model, mixing, near_duplicates, nearest_neighbours, personal_data, quality, token_files, web_archives
 from salesmart.llm.shared import new_folder, stored
 
 
@@ -109,3 +109,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     every = personal_data.span_text(F.array_sort(F.concat("checked", "added")))
     digest = F.sha2(personal_data.span_text(F.col("checked")), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), every.alias("spans"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how probable its characters are given those around them."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
