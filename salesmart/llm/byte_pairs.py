@@ -41,7 +41,7 @@ MARK = "\x01"
 LONG_PIECE = 64
 PIECES_PER_QUERY = 25_000
 TEXT_AT_ONCE = 2 << 20
-UNITS_KEPT = 150_000
+UNITS_KEPT = 100_000
 DOCUMENTS_AT_ONCE = 256
 
 MERGE_LEFTMOST = """
@@ -118,7 +118,7 @@ class BytePairs:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "128MB"})
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.units = IdTable(self._encode_units, limit=UNITS_KEPT)
         self.tables: set[str] = set()

@@ -22,7 +22,7 @@ from salesmart.llm.columnar import filled, flat_lists, releasing, row_sums, text
 from salesmart.llm.groups import with_group
 from salesmart.llm.shared import stored
 
-# The classifier is fitted to at most this many labelled documents.
+# The classifier is fitted to about this many labelled documents, or all if fewer.
 LABELLED_ROWS = 20_000
 CHARACTERS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,", b"!?", b"|", b"#$%&*~^=<>{}[]\\", b"\n", b" ")
 
@@ -106,8 +106,10 @@ def score_quality(
     """
     table = _statistics(documents, key, text, levels)
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(label).alias("good"))
-    sample = table.join(known, "doc").orderBy(F.xxhash64("doc"), "doc").limit(LABELLED_ROWS)
-    rows = sample.select("statistics", "good").toPandas()
+    # A draw by hash takes no more than the bound, give or take, from all tasks together.
+    share = min(1.0, LABELLED_ROWS / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc"), F.lit(1_000_003)) < int(share * 1_000_003))
+    rows = table.join(drawn, "doc").select("doc", "statistics", "good").toPandas().sort_values("doc")
     good = rows["good"].to_numpy(float)
     if len(set(good)) == 2:
         weights = fit_logistic(np.array(rows["statistics"].tolist()), good)
