@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.columnar import releasing
@@ -24,9 +24,10 @@ SAMPLE_ROWS = 10_000
 PART_ROWS = 2_000
 MOST_PARTS = 256
 GRAPH_NEIGHBOURS = 10
-WANTED_RECALL = 0.97
+WANTED_RECALL = 0.95
 BLOCK_ROWS = 20_000
 QUERY_ROWS = 512
+FOUND = pa.struct([("distance", pa.float64()), ("id", pa.int64())])
 
 
 def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -35,7 +36,7 @@ def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     for start in range(0, len(vectors), QUERY_ROWS):
         scores = vectors[start : start + QUERY_ROWS] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(found)
 
 
@@ -90,8 +91,8 @@ def _probes(vectors: np.ndarray, weights: np.ndarray, neighbours: int) -> int:
     return int(np.argmax(np.array(recall) >= WANTED_RECALL)) + 1
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple]:
-    """(query, id, score) of each query's best vectors but itself; ties to smaller ids.
+def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int) -> list[list[dict]]:
+    """Each query's best vectors but itself, best first, ties to smaller ids.
 
     A matrix product finds who may be among them; their scores are then summed one
     way for all, so that equal vectors score alike.
@@ -104,8 +105,8 @@ def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             limit = np.partition(row, -count)[-count] if count < len(row) else -np.inf
             near = np.flatnonzero((row >= limit - 1e-9 * max(1.0, abs(limit))) & (row > -np.inf)) if limit > -np.inf else np.flatnonzero(row > -np.inf)
             exact = (vectors[near] * queries[q]).sum(axis=1)
-            for i in np.lexsort((ids[near], -exact))[:count]:
-                found.append((int(query_ids[q]), int(ids[near[i]]), float(exact[i])))
+            order = np.lexsort((ids[near], -exact))[:count]
+            found.append([{"distance": -exact[i], "id": ids[near[i]]} for i in order])
     return found
 
 
@@ -159,18 +160,20 @@ def nearest_neighbours(
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["query_id", "id", "score"]
-        rows = []
+        rows, query_ids = [], right.column("id").to_numpy()
         if left.num_rows and right.num_rows:
-            ids, query_ids = left.column("id").to_numpy(), right.column("id").to_numpy()
             own, asked = (np.array(t.column("vector").combine_chunks().flatten()).reshape(t.num_rows, -1) for t in (left, right))
-            rows = _best(ids, own, query_ids, asked, neighbours)
-        types = (pa.int64(), pa.int64(), pa.float64())
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            rows = _best(left.column("id").to_numpy(), own, query_ids, asked, neighbours)
+        return pa.table([pa.array(query_ids[: len(rows)]), pa.array(rows, pa.list_(FOUND))], ["query_id", "found"])
 
     found = members.groupBy("part", "block").cogroup(queries.groupBy("part", "block"))
-    best = found.applyInArrow(search, "query_id long, id long, score double")
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = best.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours)
-    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
+    best = found.applyInArrow(search, "query_id long, found array<struct<distance: double, id: long>>")
+    # Each part gives a query a short list, and there are few parts to a query.
+    every = best.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    ranked = every.select("query_id", F.posexplode(F.slice("found", 1, neighbours)).alias("place", "near"))
+    return ranked.select(
+        "query_id",
+        (F.col("place") + 1).alias("rank"),
+        F.col("near.id").alias(key),
+        (-F.col("near.distance")).alias("score"),
+    )
