@@ -57,11 +57,25 @@ def _insert(df: DataFrame, database: str, name: str) -> None:
 
 def _load_one(
     spark: SparkSession, export_root: str, database: str, location: str, name: str,
-    null_token: str | None,
+    null_token: str | None, keep_readable: bool = False,
 ) -> tuple:
-    """Load one export by its table's policy; returns its outcome row."""
+    """Load one export by its table's policy; returns its outcome row.
+
+    ``keep_readable`` replaces the policy: every row whose fields can be read
+    into their types is stored, over-long texts and missing keys included.
+    """
     spec = TABLES[name]
     path = export_path(export_root, spec)
+    if keep_readable:
+        checked = validate(read_raw(spark, path, spec), spec, null_token)
+        unreadable = F.exists("reasons", lambda r: (r == "field_count") | r.startswith("bad_type:"))
+        _insert(checked.where(~unreadable).select(*spec.column_names), database, spec.name)
+        counts = checked.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(unreadable).alias("lost"),
+            F.count_if(F.size("reasons") > 0).alias("bad"),
+        ).first()
+        status = "loaded" if not counts["bad"] else "loaded with findings"
+        return (spec.name, counts["n"], counts["n"] - counts["lost"], counts["bad"], status)
     if spec.load_policy == "skip":
         res = load_skip_bad(spark, path, spec, null_token)
         _insert(res.accepted, database, spec.name)
@@ -80,12 +94,14 @@ def _load_one(
         counts = checked.agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.size("reasons") > 0).alias("bad")
         ).first()
+        if not counts["bad"]:  # not the rows' fault: a lost executor, a full disk
+            raise
         return (spec.name, counts["n"], 0, counts["bad"], "failed")
 
 
 def load_staging(
     spark: SparkSession, export_root: str, database: str, location: str,
-    null_token: str | None = "NULL", parallel: int = 3,
+    null_token: str | None = "NULL", parallel: int = 3, keep_readable: bool = False,
 ) -> DataFrame:
     """Load all eleven exports into the declared staging tables; one outcome row each.
 
@@ -93,12 +109,13 @@ def load_staging(
     skip-bad tables store their good rows and keep the rejected rows with
     reasons in ``{table}_rejects``.  Repeated keys and dangling references
     load unchecked.  The loads are independent, so up to ``parallel`` of them
-    run at once.
+    run at once.  With ``keep_readable`` every table keeps all rows that can be
+    read, and its outcome counts those with any finding as rejected.
     """
     declare_staging(spark, database, location)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [
-            pool.submit(_load_one, spark, export_root, database, location, name, null_token)
+            pool.submit(_load_one, spark, export_root, database, location, name, null_token, keep_readable)
             for name in TABLES
         ]
         outcomes = [f.result() for f in futures]

@@ -2,8 +2,8 @@
 
 Jobs that store tables, save stream progress or cut lineage write under the
 folder named by the session's ``spark.checkpoint.dir``: on a cluster that is a
-shared file system every executor can reach.  Only when the setting is absent
-(a laptop, a test) does :func:`shared_dir` make a fresh local folder and set it.
+shared file system every executor can reach.  Where the setting is absent,
+:func:`shared_dir` takes a new folder in the session's warehouse.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream progress.
 
     Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a new
-    local folder is made and registered as the checkpoint folder, which only
-    makes sense on a single machine.
+    folder in the session's warehouse is registered as the checkpoint folder:
+    stored tables go there too, so all executors can reach it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -53,10 +53,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    own = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/salesmart-{uuid.uuid4().hex[:12]}"
+    spark.conf.set("spark.checkpoint.dir", own)
+    spark.sparkContext.setCheckpointDir(own)
+    return own
 
 
 def scoped_name(prefix: str, source_root: str) -> str:
