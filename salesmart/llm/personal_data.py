@@ -96,26 +96,29 @@ def _checked(text: Column, kind: str) -> Column:
     return F.when(has, spans).otherwise(none)
 
 
-FEATURES = {
-    "characters": F.length("match"),
-    "digits": F.length(_digits(F.col("match"))),
-    "capitals": F.length(F.regexp_replace("match", "[^A-Z]", "")),
-    "separators": F.length(F.regexp_replace("match", "[^ .()-]", "")),
-    "at_sign": F.col("match").contains("@").cast("int"),
-    "plus": F.col("match").startswith("+").cast("int"),
-    "dots": F.length(F.regexp_replace("match", "[^.]", "")),
-    "digits_before": F.length(F.regexp_replace("before", "[^0-9]", "")),
-    "symbols_before": F.length(F.regexp_replace("before", r"[\p{L}\p{N}\s]", "")),
-    "digits_after": F.length(F.regexp_replace("after", "[^0-9]", "")),
-    "symbols_after": F.length(F.regexp_replace("after", r"[\p{L}\p{N}\s]", "")),
-    "ends_sentence": F.col("after").rlike(r"^[.,]").cast("int"),
-}
+def _features() -> dict[str, Column]:
+    """Format and context of a span ``match`` with the text ``before`` and ``after`` it."""
+    return {
+        "characters": F.length("match"),
+        "digits": F.length(_digits(F.col("match"))),
+        "capitals": F.length(F.regexp_replace("match", "[^A-Z]", "")),
+        "separators": F.length(F.regexp_replace("match", "[^ .()-]", "")),
+        "at_sign": F.col("match").contains("@").cast("int"),
+        "plus": F.col("match").startswith("+").cast("int"),
+        "dots": F.length(F.regexp_replace("match", "[^.]", "")),
+        "digits_before": F.length(F.regexp_replace("before", "[^0-9]", "")),
+        "symbols_before": F.length(F.regexp_replace("before", r"[\p{L}\p{N}\s]", "")),
+        "digits_after": F.length(F.regexp_replace("after", "[^0-9]", "")),
+        "symbols_after": F.length(F.regexp_replace("after", r"[\p{L}\p{N}\s]", "")),
+        "ends_sentence": F.col("after").rlike(r"^[.,]").cast("int"),
+    }
 
 
 def _selected(proposed: DataFrame) -> DataFrame | None:
     """Proposed spans that the trees select; none if the sample has too few cases of either kind."""
-    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = features.transform(proposed.withColumns({n: c.cast("double") for n, c in FEATURES.items()}))
+    columns = {name: column.cast("double") for name, column in _features().items()}
+    features = VectorAssembler(inputCols=list(columns), outputCol="features")
+    rows = features.transform(proposed.withColumns(columns))
     order = F.xxhash64("row", "start")
     sample = stored(
         rows.orderBy(order, "row", "start").limit(SAMPLE_SPANS).select(
