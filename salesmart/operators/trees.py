@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import left_lookup
 from salesmart.session import shared_dir
 
 
@@ -80,29 +81,60 @@ def walk_to_root(nodes: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_pairs(nodes: DataFrame) -> DataFrame:
-    """All (id, ancestor) pairs: every node the walk from ``id`` passes through.
+def _cycles(links: DataFrame) -> DataFrame:
+    """The nodes that lie on a cycle of ``links`` (id, up), with their cycle's smallest id.
 
-    The walk follows parent links between nodes and stops at a root, at an
-    ambiguous node (which is passed, but whose parent is not followed), at a
-    missing parent id, or on a revisit.  A node in a cycle is its own ancestor.
-    Computed as a transitive closure by repeated squaring of the edge set.
+    After as many steps as there are nodes, a walk that still goes on is on a cycle,
+    and every node of a cycle is where some walk has got to.
     """
-    ids = nodes.select(F.col("id").alias("pid"))
-    edges = nodes.where(~F.col("ambiguous") & F.col("parent").isNotNull()).join(
-        ids, F.col("parent") == F.col("pid")
-    ).select("id", F.col("parent").alias("anc"))
-    pairs = _cut(edges.distinct())
-    size = pairs.count()
-    while True:
-        a = pairs.alias("a")
-        b = pairs.alias("b")
-        step = a.join(b, F.col("a.anc") == F.col("b.id")).select(
-            F.col("a.id").alias("id"), F.col("b.anc").alias("anc")
+    state = links.select("id", "up", F.least("id", "up").alias("low"))
+    nodes, steps = links.count(), 1
+    while steps < nodes and not state.where(F.col("up").isNotNull()).isEmpty():
+        further = left_lookup(state, state, "up", "id", {"next_up": "up", "next_low": "low"})
+        state = _cut(
+            further.select("id", F.col("next_up").alias("up"), F.least("low", "next_low").alias("low"))
+        )
+        steps *= 2
+    reached = state.where(F.col("up").isNotNull()).select(F.col("up").alias("id")).distinct()
+    return state.join(reached, "id").select("id", F.col("low").alias("cycle"))
+
+
+def subtree_totals(nodes: DataFrame, value: str) -> DataFrame:
+    """Per node: the number of nodes whose walk passes it, itself included, and their summed value.
+
+    ``nodes`` has the decimal column ``value`` besides the columns named above.  Returns
+    (id, value, members, total).  Each round adds the totals of the nodes 1, 2, 4, ...
+    steps below, so it stores one row per node, however deep the tree.  The nodes of a
+    cycle pass one another: all have the totals of the cycle and of everything below it.
+    """
+    ids = nodes.select(F.col("id").alias("up"))
+    followed = nodes.select("id", F.when(~F.col("ambiguous"), F.col("parent")).alias("parent"), value)
+    links = _cut(left_lookup(followed, ids, "parent", "up", {"up": "up"}).select("id", "up", value))
+    state = _cut(
+        left_lookup(links, _cycles(links), "id", "id", {"cycle": "cycle"}).select(
+            "id", F.when(F.col("cycle").isNull(), F.col("up")).alias("up"), "cycle", value,
+            F.lit(1).cast("bigint").alias("members"), F.col(value).alias("total"),
         )
-        grown = _cut(pairs.unionByName(step).distinct())
-        new_size = grown.count()
-        pairs = grown
-        if new_size == size:
-            return pairs
-        size = new_size
+    )
+    kind = state.schema["total"].dataType
+    while not state.where(F.col("up").isNotNull()).isEmpty():
+        below = state.where(F.col("up").isNotNull()).groupBy("up").agg(
+            F.sum("members").alias("members"), F.sum("total").alias("total")
+        )
+        grown = left_lookup(state, below, "id", "up", {"more": "members", "added": "total"})
+        grown = left_lookup(grown, state, "up", "id", {"next_up": "up"})
+        state = _cut(
+            grown.select(
+                "id", F.col("next_up").alias("up"), "cycle", value,
+                (F.col("members") + F.coalesce("more", F.lit(0))).alias("members"),
+                (F.col("total") + F.coalesce("added", F.lit(0))).cast(kind).alias("total"),
+            )
+        )
+    whole = state.where(F.col("cycle").isNotNull()).groupBy("cycle").agg(
+        F.sum("members").alias("members"), F.sum("total").cast(kind).alias("total")
+    )
+    out = left_lookup(state, whole, "cycle", "cycle", {"all_members": "members", "all_total": "total"})
+    return out.select(
+        "id", value, F.coalesce("all_members", "members").alias("members"),
+        F.coalesce("all_total", "total").alias("total"),
+    )

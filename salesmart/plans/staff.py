@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.revenue import REVENUE_TYPE, line_revenue
-from salesmart.operators.trees import ancestor_pairs, walk_to_root
+from salesmart.operators.trees import subtree_totals, walk_to_root
 
 
 def employee_nodes(employee: DataFrame) -> DataFrame:
@@ -44,26 +44,18 @@ def employee_reporting_chain(employee: DataFrame) -> DataFrame:
 def manager_team_revenue(employee: DataFrame, fact: DataFrame) -> DataFrame:
     """Revenue of each employee's whole team (itself plus everyone below it).
 
-    Direct revenue is summed per employee first; the team total then adds the
-    direct revenue of every descendant through the (descendant, ancestor)
-    pairs, so sales rows are never joined to the tree.
+    Direct revenue is summed per employee first and then passed up the tree,
+    so sales rows are never joined to it.
     """
-    nodes = employee_nodes(employee)
     direct = fact.where(F.col("Employee_EmployeeId").isNotNull()).groupBy(
         F.col("Employee_EmployeeId").alias("id")
-    ).agg(F.sum(line_revenue()).alias("rev"))
-    pairs = ancestor_pairs(nodes).where(F.col("id") != F.col("anc"))
-    below = pairs.join(direct, "id", "left").groupBy(F.col("anc").alias("id")).agg(
-        F.count(F.lit(1)).alias("TeamSize"), F.sum("rev").alias("below")
-    )
-    out = nodes.select("id").join(direct, "id", "left").join(below, "id", "left")
-    zero = F.lit(0).cast(REVENUE_TYPE)
-    direct_rev = F.coalesce(F.col("rev").cast(REVENUE_TYPE), zero)
-    return out.select(
+    ).agg(F.sum(line_revenue()).cast(REVENUE_TYPE).alias("sold"))
+    revenue = F.coalesce("sold", F.lit(0).cast(REVENUE_TYPE)).alias("revenue")
+    nodes = employee_nodes(employee).join(direct, "id", "left")
+    teams = subtree_totals(nodes.select("id", "parent", "ambiguous", revenue), "revenue")
+    return teams.select(
         F.col("id").alias("EmployeeId"),
-        F.coalesce(F.col("TeamSize"), F.lit(0)).cast("bigint").alias("TeamSize"),
-        direct_rev.alias("DirectRevenue"),
-        (direct_rev + F.coalesce(F.col("below").cast(REVENUE_TYPE), zero))
-        .cast(REVENUE_TYPE)
-        .alias("TeamRevenue"),
+        (F.col("members") - 1).alias("TeamSize"),
+        F.col("revenue").alias("DirectRevenue"),
+        F.col("total").alias("TeamRevenue"),
     )

@@ -73,6 +73,38 @@ def test_team_revenue_matches_brute_force(spark):
     assert got[1][2] == decimal.Decimal("1.00") + decimal.Decimal("5.00") + decimal.Decimal("3.00")
 
 
+def test_team_revenue_over_deep_chains_and_cycles(spark):
+    import random
+
+    rnd = random.Random(5)
+    chain = [(i, i - 1 if i > 1 else None) for i in range(1, 41)]
+    # Two cycles with teams below them, and an employee who reports to itself.
+    cycles = [(101, 102), (102, 103), (103, 101), (104, 102), (105, 104), (110, 111), (111, 110), (120, 120), (121, 120)]
+    spread = [(200 + i, 200 + rnd.randrange(i) if i else None) for i in range(60)]
+    # An employee whose rows disagree on the manager, with a team.
+    pairs = chain + cycles + spread + [(300, 1), (300, 2), (301, 300)]
+    price = decimal.Decimal("1.00")
+    fact = spark.createDataFrame(
+        [(e, e % 7, price) for e, _ in pairs if e != 300],
+        "Employee_EmployeeId bigint, Quantity bigint, UnitPrice decimal(10,2)",
+    )
+    got = {r["EmployeeId"]: (r["TeamSize"], r["DirectRevenue"], r["TeamRevenue"])
+           for r in manager_team_revenue(_employees(spark, pairs), fact).collect()}
+    managers = {}
+    for e, m in pairs:
+        managers.setdefault(e, set()).add(m)
+    teams = {e: set() for e in managers}
+    for e in managers:
+        at, passed = e, set()
+        while len(managers[at]) == 1 and (up := next(iter(managers[at]))) is not None and up not in passed:
+            passed.add(up)
+            at = up
+        for manager in passed - {e}:
+            teams[manager].add(e)
+    own = {e: 0 if e == 300 else e % 7 for e in managers}
+    assert got == {e: (len(t), own[e], own[e] + sum(own[x] for x in t)) for e, t in teams.items()}
+
+
 def test_prior_max_matches_brute_force(spark):
     import random
     rnd = random.Random(7)
