@@ -4,15 +4,16 @@ Reports scan the stored fact and dimension tables instead of re-joining the
 source tables on every run, which is how the model is meant to be used: the
 load-and-model chain runs once, the dashboard queries many times.
 
-The stored star is tagged with a fingerprint of its source files (path,
-size, modification time).  A run whose sources still match reuses it; any
-change, or a build that stopped half-way (the tag is written last), rebuilds
-all six tables.
+Each stored star belongs to one state of its source files, told by a fingerprint
+(path, size, modification time).  A run whose sources still match reuses it; after
+any change a new star is built beside the old one, which running reports go on
+reading.  The tag is written last, so a build that stopped half-way is done again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -32,22 +33,40 @@ TAG_TABLE = "built_from"
 DATE_BUCKET = "date_bucket_key"
 MART_BUCKETS = {"fact_sales": DATE_BUCKET, "dim_date": "idDate_dim", "dim_invoice": "InvoiceId"}
 # Bumped whenever the stored layout changes, so an older stored star is rebuilt.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
+BUCKET_BYTES = 64 * 1024 * 1024
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of (file, size, modification time) of every source table's files."""
+    """Hash of (file, size, modification time) of every source table's files.
+
+    Two listings, each fetched as one text, cover all tables.
+    """
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    parts = []
-    for name in sorted(TABLES):
-        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+    tables = f"{root.rstrip('/')}/{{{','.join(sorted(TABLES))}}}.parquet"
+    listed = []
+    for pattern in (tables, f"{tables}/*"):
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+        listed.append(jvm.scala.Predef.genericWrapArray(found).mkString("\n"))
+    # Reading a file may change its access time, which says nothing about its contents.
+    return hashlib.sha256(re.sub(r"access_time=\d+", "", "".join(listed)).encode()).hexdigest()
+
+
+def bucket_count(spark: SparkSession, source_bytes: int) -> int:
+    """Buckets for a fact built from so many bytes of lines: one per ``BUCKET_BYTES``.
+
+    A bucketed join reads a bucket in one task, which adaptive execution cannot split.
+    At least the session's shuffle partitions, at most as many as Spark allows.
+    """
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(least, -(-source_bytes // BUCKET_BYTES)), most)
+
+
+def _source_bytes(spark: SparkSession, root: str, table: str) -> int:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
 
 
 def _stored_tag(spark: SparkSession, database: str) -> str | None:
@@ -59,8 +78,9 @@ def _stored_tag(spark: SparkSession, database: str) -> str | None:
 
 def stored_star(spark: SparkSession, root: str) -> StarModel:
     """A model over the stored star for ``root``, building it first if needed."""
-    database, location = workspace(spark, "mart", root)
     tag = f"{LAYOUT_VERSION}:{source_fingerprint(spark, root)}"
+    version = hashlib.sha256(tag.encode()).hexdigest()[:12]
+    database, location = (f"{part}_{version}" for part in workspace(spark, "mart", root))
     current = _stored_tag(spark, database) == tag and all(
         table_exists(spark, database, n) for n in STAR_TABLES
     )
@@ -74,7 +94,8 @@ def stored_star(spark: SparkSession, root: str) -> StarModel:
         # Dimension rows without a key can never be joined; they are not stored here.
         frames["dim_date"] = frames["dim_date"].where(F.col("idDate_dim").isNotNull())
         frames["dim_invoice"] = frames["dim_invoice"].where(F.col("InvoiceId").isNotNull())
-        store_all(spark, frames, database, location, buckets=MART_BUCKETS)
+        count = bucket_count(spark, _source_bytes(spark, root, "invoice_line"))
+        store_all(spark, frames, database, location, buckets=MART_BUCKETS, bucket_count=count)
         store_table(
             spark, spark.range(1).select(F.lit(tag).alias("fingerprint")), database, TAG_TABLE,
             location,

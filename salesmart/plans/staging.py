@@ -137,13 +137,13 @@ def star_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def store_all(
     spark: SparkSession, frames: dict[str, DataFrame], database: str, location: str,
-    parallel: int = 3, buckets: dict[str, str] | None = None,
+    parallel: int = 3, buckets: dict[str, str] | None = None, bucket_count: int | None = None,
 ) -> None:
     """Store several independent tables, submitting up to ``parallel`` jobs at once.
 
     The builds share no intermediate results, so running them side by side
     keeps the cluster busy when one build alone cannot fill it.  ``buckets``
-    maps a table name to the column it is bucketed on.
+    maps a table name to the column it is bucketed on, into ``bucket_count`` files.
     """
     buckets = buckets or {}
     ensure_database(spark, database, location)
@@ -151,7 +151,7 @@ def store_all(
         futures = [
             pool.submit(
                 store_table, spark, df, database, name, location, "overwrite",
-                buckets.get(name),
+                buckets.get(name), bucket_count,
             )
             for name, df in frames.items()
         ]

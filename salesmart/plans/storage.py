@@ -3,11 +3,14 @@
 Tables are Parquet files at an explicit folder (normally under the session's
 shared ``spark.checkpoint.dir``) and registered in the session catalog under a
 database, so later jobs read them with ``spark.table``.  Writing the files of
-a table is one Spark job; readers see either the old or the new table.
+a table is one Spark job.  Every write takes a new folder and the name is moved to
+it at the end, so running readers keep the files they started with.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,7 +28,7 @@ def store_table(
     bucket_by: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` as Parquet at ``{location}/{name}`` and register ``database.name``.
+    """Write ``df`` as Parquet to a new folder in ``{location}/{name}``; name it ``database.name``.
 
     ``mode="overwrite"`` replaces an earlier run's table, so reruns end with the
     same contents; ``mode="error"`` refuses to replace an existing table.
@@ -45,7 +48,11 @@ def store_table(
         out = writer.write.bucketBy(n, bucket_by).sortBy(bucket_by)
     else:
         out = writer.write
-    out.mode("overwrite").format("parquet").option("path", f"{location}/{name}").saveAsTable(full)
+    version = uuid.uuid4().hex
+    written = f"`{database}`.`{name}_{version}`"
+    out.format("parquet").option("path", f"{location}/{name}/v-{version}").saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {full}")
     return spark.table(full)
 
 

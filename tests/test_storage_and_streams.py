@@ -167,3 +167,33 @@ def test_stored_fact_spreads_lines_without_invoice_over_buckets(spark):
     assert files > 1
     keyed = m.fact_sales.where(F.col("Date_dim_idDate_dim").isNotNull())
     assert keyed.where(F.col(DATE_BUCKET) != F.col("Date_dim_idDate_dim")).count() == 0
+
+
+def test_readers_keep_their_star_while_a_new_one_is_stored(spark, scratch):
+    from salesmart.plans.mart import stored_star
+
+    for name in TABLES:
+        read_table(spark, data_dir("odd"), name).write.parquet(f"{scratch}/{name}.parquet")
+    old = stored_star(spark, scratch).fact_sales
+    before = bag(old.collect())
+    read_table(spark, scratch, "invoice_line").limit(5).write.mode("append").parquet(
+        f"{scratch}/invoice_line.parquet")
+    assert stored_star(spark, scratch).fact_sales.count() == sum(before.values()) + 5
+    assert bag(old.collect()) == before
+
+
+def test_a_table_can_be_stored_from_itself(spark, scratch):
+    from salesmart.plans.storage import store_table
+
+    store_table(spark, spark.range(5), "t_versions", "numbers", scratch)
+    old = spark.table("t_versions.numbers")
+    store_table(spark, old.where("id > 2"), "t_versions", "numbers", scratch)
+    assert old.count() == 5 and spark.table("t_versions.numbers").count() == 2
+
+
+def test_larger_input_gets_more_buckets(spark):
+    from salesmart.plans.mart import bucket_count
+
+    assert bucket_count(spark, 1000) == 8
+    assert bucket_count(spark, 10 * 2**30) == 160
+    assert bucket_count(spark, 10**17) == 100_000
