@@ -248,7 +248,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def unsold_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue tracks that no invoice line has sold."""
-    m = _model(spark, root)
+    m = _fresh(spark, root)
     return catalogue.unsold_tracks(m.dim_track, m.tables["invoice_line"])
 
 
@@ -389,4 +389,7 @@ def album_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Album and total monthly revenue forecast with trend and seasonality."""
-    return forecast.seasonal_revenue_forecast(reports.revenue_trend_by_album(_model(spark, root)))
+    m = _model(spark, root)
+    return forecast.seasonal_revenue_forecast(
+        reports.revenue_trend_by_album(m), reports.revenue_trend_monthly(m)
+    )

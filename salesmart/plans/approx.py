@@ -108,7 +108,7 @@ def approx_top_tracks(
     # Summing the partition summaries keeps every estimate within U/(k+1) below
     # the truth, since each partition's error is bounded by its own mass/(k+1).
     merged = local.groupBy("TrackId").agg(F.sum("Units").alias("EstimatedUnits"))
-    total = lines.agg(F.sum("Quantity")).first()[0] or 0
-    return merged.where(F.col("EstimatedUnits") >= F.lit(float(total) * report_share)).select(
+    total = lines.agg(F.sum("Quantity").cast("double")).scalar()
+    return merged.where(F.col("EstimatedUnits") >= total * report_share).select(
         "TrackId", F.col("EstimatedUnits").cast("bigint").alias("EstimatedUnits")
     )

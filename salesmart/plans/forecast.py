@@ -71,11 +71,12 @@ def album_revenue_trend(monthly_by_album: DataFrame) -> DataFrame:
 
 
 def seasonal_revenue_forecast(
-    monthly_by_album: DataFrame, horizon: int = HORIZON_MONTHS
+    monthly_by_album: DataFrame, monthly: DataFrame, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Forecast monthly revenue per album title and in total, trend plus season.
 
-    Each series (every album title, and the total over all albums) is fitted
+    ``monthly`` holds the revenue of all sales, those of unknown tracks included.
+    Each series (every album title, and the total) is fitted
     with a straight line over its months with revenue; the mean residual of
     each calendar month (January ... December) is its seasonal effect, 0 for
     months never seen.  The forecast for each of the ``horizon`` months after
@@ -83,14 +84,12 @@ def seasonal_revenue_forecast(
     ('album' or 'total'), AlbumName (NULL for the total), Year, Month,
     ForecastRevenue, TrainingMonths.
     """
-    base = monthly_by_album.where(
-        F.col("Year").isNotNull() & F.col("Month").isNotNull() & F.col("TotalRevenue").isNotNull()
-    )
-    albums = base.select(
+    known = F.col("Year").isNotNull() & F.col("Month").isNotNull() & F.col("TotalRevenue").isNotNull()
+    albums = monthly_by_album.where(known).select(
         F.lit("album").alias("Series"), "AlbumName", _month_index().alias("mi"),
         F.col("TotalRevenue").cast("double").alias("y"),
     )
-    total = base.groupBy("Year", "Month").agg(F.sum("TotalRevenue").alias("TotalRevenue")).select(
+    total = monthly.where(known).select(
         F.lit("total").alias("Series"), F.lit(None).cast("string").alias("AlbumName"),
         _month_index().alias("mi"), F.col("TotalRevenue").cast("double").alias("y"),
     )

@@ -21,6 +21,9 @@ from salesmart.operators.joins import left_lookup
 from salesmart.operators.running import prior_max_by_key
 from salesmart.schemas import RELATIONS, TABLES
 
+# Places over which the lines of one track are dealt when they are matched.
+TRACK_SHARES = 32
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -72,15 +75,20 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan references per declared relation (NULL references are not orphans)."""
+    """Orphan references per declared relation (NULL references are not orphans).
+
+    References are counted per key before the match, so a key that many rows name
+    is one row in it.
+    """
     out = []
     for rel in RELATIONS:
         child = tables[rel.child_table].select(F.col(rel.child_column).alias("k"))
         parent = tables[rel.parent_table].select(F.col(rel.parent_column).alias("k"))
         parent = parent.where(F.col("k").isNotNull()).distinct()
-        orphans = child.where(F.col("k").isNotNull()).join(parent, "k", "left_anti")
+        named = child.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+        orphans = named.join(parent, "k", "left_anti")
         out.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphans")).select(
                 F.lit(rel.child_table).alias("child_table"),
                 F.lit(rel.child_column).alias("child_column"),
                 F.lit(rel.parent_table).alias("parent_table"),
@@ -190,21 +198,29 @@ def customer_key_conflicts(customer: DataFrame) -> DataFrame:
 def line_problems(invoice_line: DataFrame, invoice: DataFrame, track: DataFrame) -> DataFrame:
     """Each invoice line (repeats kept) with the sorted list of its problem codes.
 
-    Known invoice and track ids are reduced to distinct keys before the left
-    matches, so each line meets at most one row per lookup.
+    Known invoice ids are reduced to distinct keys before the match, so each line
+    meets at most one row.  One track can hold a large share of all lines: the lines'
+    distinct track ids are checked first, and only the unknown ones are matched to the
+    lines, each id dealt over ``TRACK_SHARES`` places.
     """
     inv_ids = invoice.select(F.col("InvoiceId").alias("k")).where(F.col("k").isNotNull()).distinct()
-    trk_ids = track.select(F.col("TrackId").alias("k")).where(F.col("k").isNotNull()).distinct()
+    named = invoice_line.select(F.col("TrackId").alias("k")).where(F.col("k").isNotNull()).distinct()
+    unknown = named.join(track.select(F.col("TrackId").alias("k")), "k", "left_anti").select(
+        F.col("k").alias("__track"),
+        F.explode(F.sequence(F.lit(0), F.lit(TRACK_SHARES - 1))).alias("__share"),
+    )
     inv_ids = inv_ids.withColumn("v", F.lit(True))
-    trk_ids = trk_ids.withColumn("v", F.lit(True))
     cols = ["InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity"]
     df = left_lookup(invoice_line.select(*cols), inv_ids, "InvoiceId", "k", {"__inv": "v"})
-    df = left_lookup(df, trk_ids, "TrackId", "k", {"__trk": "v"})
+    share = F.pmod(F.xxhash64("InvoiceLineId", "InvoiceId"), F.lit(TRACK_SHARES))
+    df = df.join(
+        unknown, (F.col("TrackId") == F.col("__track")) & (share == F.col("__share")), "left"
+    )
     codes = F.array(
         F.when(F.col("InvoiceId").isNull(), F.lit("no_invoice_id")),
         F.when(F.col("InvoiceId").isNotNull() & F.col("__inv").isNull(), F.lit("unknown_invoice")),
         F.when(F.col("TrackId").isNull(), F.lit("no_track_id")),
-        F.when(F.col("TrackId").isNotNull() & F.col("__trk").isNull(), F.lit("unknown_track")),
+        F.when(F.col("__track").isNotNull(), F.lit("unknown_track")),
         F.when(F.col("Quantity").isNull(), F.lit("no_quantity")),
         F.when(F.col("UnitPrice").isNull(), F.lit("no_price")),
     )

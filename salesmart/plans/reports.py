@@ -6,8 +6,8 @@ so namesakes merge and a NULL label is one group.
 
 Plan shape for scale
 --------------------
-Reports by track labels first sum the sales per ``TrackId`` (plus any date
-keys they need).  The partial aggregate runs before the shuffle, so a hit
+Reports by track labels first sum the sales per ``TrackId`` (and year, where
+they need it).  The partial aggregate runs before the shuffle, so a hit
 track holding a large share of all lines collapses to one row per map task;
 the join to the track dimension is then track-sized, not sales-sized.
 Per-group rankings use ``row_number``/``rank`` with a rank filter, which Spark
@@ -73,6 +73,18 @@ def _dated(m: StarModel) -> DataFrame:
     return m.dated_sales
 
 
+def _album_months(m: StarModel, month: str) -> DataFrame:
+    """TotalRevenue per (Year, ``month`` column, AlbumName).
+
+    Most tracks sell about once a month, so sums per track and month are nearly as
+    many as the sales: the sales meet their album title first and are summed once.
+    """
+    titles = m.dim_track.select("TrackId", F.col("Album").alias("AlbumName"))
+    return _dated(m).join(titles, "TrackId").groupBy("Year", month, "AlbumName").agg(
+        F.sum(line_revenue()).cast(REVENUE_TYPE).alias("TotalRevenue")
+    )
+
+
 # --------------------------------------------------------------------------
 # the five dashboard reports
 
@@ -106,10 +118,7 @@ def album_track_revenue(m: StarModel) -> DataFrame:
 
 def monthly_album_revenue(m: StarModel) -> DataFrame:
     """Revenue per (Year, month name, album title); months sort by name as text."""
-    df = revenue_by(
-        m, {"AlbumName": "Album"}, sales=_dated(m),
-        keys={"Year": "Year", "MonthString": "MonthString"},
-    )
+    df = _album_months(m, "MonthString")
     return df.select("Year", "MonthString", "AlbumName", "TotalRevenue").orderBy(
         F.asc_nulls_last("Year"), F.asc_nulls_last("MonthString"),
         F.desc_nulls_last("TotalRevenue"), F.asc_nulls_last("AlbumName"),
@@ -141,9 +150,7 @@ def best_tracks_per_album(m: StarModel) -> DataFrame:
 
 def top_albums_per_month(m: StarModel, k: int = 3) -> DataFrame:
     """The k highest-earning album titles of each calendar month."""
-    df = revenue_by(
-        m, {"AlbumName": "Album"}, sales=_dated(m), keys={"Year": "Year", "Month": "Month"}
-    )
+    df = _album_months(m, "Month")
     ranked = rank_within(
         df, ["Year", "Month"],
         [F.desc_nulls_last("TotalRevenue"), F.asc_nulls_last("AlbumName")], k, "row_number",
@@ -181,9 +188,7 @@ def revenue_trend_yearly(m: StarModel) -> DataFrame:
 
 def revenue_trend_by_album(m: StarModel) -> DataFrame:
     """Revenue per album title per calendar month, in calendar order."""
-    df = revenue_by(
-        m, {"AlbumName": "Album"}, sales=_dated(m), keys={"Year": "Year", "Month": "Month"}
-    )
+    df = _album_months(m, "Month")
     return df.select("Year", "Month", "AlbumName", "TotalRevenue").orderBy(
         F.asc_nulls_last("Year"), F.asc_nulls_last("Month"),
         F.desc_nulls_last("TotalRevenue"), F.asc_nulls_last("AlbumName"),
@@ -256,7 +261,7 @@ def genre_year_pivot(m: StarModel, years: list[int] | None = None) -> DataFrame:
     sales = _dated(m).where(F.col("Timestamp").isNotNull())
     df = revenue_by(m, {"Genre": "Genre"}, sales=sales, keys={"Year": "Year"})
     if years is None:
-        span = df.agg(F.min("Year"), F.max("Year")).first()
+        span = m.dim_date.where(F.col("Timestamp").isNotNull()).agg(F.min("Year"), F.max("Year")).first()
         lo = 2015 if span[0] is None else min(2015, span[0])
         hi = 2024 if span[1] is None else max(2024, span[1])
         years = list(range(lo, hi + 1))

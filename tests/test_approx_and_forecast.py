@@ -99,9 +99,11 @@ def test_seasonal_forecast_matches_numpy(spark):
                 continue  # months without sales have no row
             rows.append((album, mi // 12, mi % 12 + 1, float(100 + (mi % 12) * 7 + rnd.randint(0, 20))))
     df = spark.createDataFrame(rows, "AlbumName string, Year int, Month int, TotalRevenue double")
+    # Sales of unknown tracks count in the total alone.
+    every_sale = df.groupBy("Year", "Month").agg((F.sum("TotalRevenue") + F.col("Month") * 3).alias("TotalRevenue"))
     got = {
         (r["Series"], r["AlbumName"], r["Year"], r["Month"]): r["ForecastRevenue"]
-        for r in forecast.seasonal_revenue_forecast(df).collect()
+        for r in forecast.seasonal_revenue_forecast(df, every_sale).collect()
     }
 
     def expected(series_rows):
@@ -122,7 +124,7 @@ def test_seasonal_forecast_matches_numpy(spark):
             assert abs(got[("album", album, y, m)] - want) < 1e-6
     totals = {}
     for _, y, m, x in rows:
-        totals[(y, m)] = totals.get((y, m), 0.0) + x
+        totals[(y, m)] = totals.get((y, m), m * 3.0) + x
     for (y, m), want in expected([(y, m, x) for (y, m), x in sorted(totals.items())]).items():
         assert abs(got[("total", None, y, m)] - want) < 1e-6
 
