@@ -2,7 +2,7 @@
 
 Texts go to partitions by their length and a hash of their content.  A partition
 inserts the full byte strings into a Patricia trie whose terminal nodes hold the
-identifier that owns the text and the number of its copies.  Each input partition
+row that owns the text and the number of its copies.  Each input partition
 does the same before the shuffle, so copies meet as one row per partition and a
 text that fills a third of the table is no burden to any task.
 
@@ -25,7 +25,7 @@ from salesmart.llm.groups import with_group
 from salesmart.llm.shared import stored
 
 TRIE_BYTES = 96 << 20
-NODE_BYTES = 250
+NODE_BYTES = 350
 ROWS_OUT = 2_000
 
 
@@ -137,44 +137,32 @@ def _walk(top: _Node) -> Iterator[tuple[_Node, bytes]]:
 
 
 def _merged(rows: DataFrame, largest: bool) -> DataFrame:
-    """One row per distinct text of a partition: text, owner, copies."""
+    """One row per distinct text of a partition: text, key and number of its owner, copies."""
 
     @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PatriciaTrie(largest)
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("text", "owner", "copies"))
-            for row in zip(*columns, strict=True):
-                trie.insert(*row)
+            columns = (batch.column(c).to_pylist() for c in ("text", "key", "row", "copies"))
+            for text, key, row, copies in zip(*columns, strict=True):
+                # Rows without a key come after all others, whichever end wins.
+                trie.insert(text, ((key is None) != largest, key, row), copies)
         found = []
-        for row in trie.items():
-            found.append(row)
+        for text, (_, key, row), copies in trie.items():
+            found.append((text, key, row, copies))
             if len(found) == ROWS_OUT:
                 yield pa.RecordBatch.from_arrays(_columns(found), schema=schema)
                 found = []
         yield pa.RecordBatch.from_arrays(_columns(found), schema=schema)
 
     def _columns(found: list[tuple]) -> list[pa.Array]:
-        texts, owners, copies = zip(*found, strict=True) if found else ((), (), ())
-        return [pa.array(v, f.type) for v, f in zip((texts, owners, copies), schema, strict=True)]
+        columns = zip(*found, strict=True) if found else ((),) * 4
+        return [pa.array(v, f.type) for v, f in zip(columns, schema, strict=True)]
 
-    kind = rows.schema["owner"].dataType
-    owner = pa.string() if kind.typeName() == "string" else pa.int64()
-    schema = pa.schema([("text", pa.binary()), ("owner", owner), ("copies", pa.int64())])
-    return rows.mapInArrow(run, f"text binary, owner {'string' if owner == pa.string() else 'long'}, copies long")
-
-
-def duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", largest: bool = False) -> DataFrame:
-    """Texts that occur more than once: ``text_sha256``, ``keep_id``, ``group_size``."""
-    rows = documents.select(
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
-        F.col(key).alias("owner"),
-        F.lit(1).cast("long").alias("copies"),
-    )
-    dealt = _merged(rows, largest).repartition(F.octet_length("text"), F.xxhash64("text"))
-    return _merged(dealt, largest).where("copies > 1").select(
-        F.sha2("text", 256).alias("text_sha256"), F.col("owner").alias("keep_id"), F.col("copies").alias("group_size")
-    )
+    kind = "string" if rows.schema["key"].dataType.typeName() == "string" else "long"
+    key = pa.string() if kind == "string" else pa.int64()
+    schema = pa.schema([("text", pa.binary()), ("key", key), ("row", pa.int64()), ("copies", pa.int64())])
+    return rows.mapInArrow(run, f"text binary, key {kind}, row long, copies long")
 
 
 def mark_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", largest: bool = False) -> DataFrame:
@@ -182,17 +170,24 @@ def mark_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Adds ``text_sha256``, ``keep_id`` (the group's smallest key, or its largest),
     ``group_size`` and ``kept``, replacing columns of these names.  Null counts
-    as empty text.  Null keys never own a group that has other keys.  Rows that
-    repeat both key and text share their fate.
+    as empty text.  Null keys never own a group that has other keys.  Exactly one
+    row of each text is kept, also where rows repeat a key or have none.
     """
     added = ("text_sha256", "keep_id", "group_size", "kept")
-    groups = stored(duplicate_groups(documents, key, text, largest), "duplicate-groups")
-    rows = documents.select(*[c for c in documents.columns if c not in added])
-    rows = rows.withColumn("text_sha256", F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256))
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    rows = documents.select(*[c for c in documents.columns if c not in added], F.sha2(whole, 256).alias("text_sha256"))
+    # Stored, so that a row has the same number each time it is read.
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    texts = rows.select(whole.alias("text"), F.col(key).alias("key"), F.col("_row").alias("row"), F.lit(1).cast("long").alias("copies"))
+    dealt = _merged(texts, largest).repartition(F.octet_length("text"), F.xxhash64("text"))
+    groups = _merged(dealt, largest).where("copies > 1").select(
+        F.sha2("text", 256).alias("text_sha256"), F.col("key").alias("keep_id"), F.col("row").alias("_keep"), F.col("copies").alias("group_size")
+    )
     alone = F.col("group_size").isNull()
     return (
-        with_group(rows, groups, "text_sha256")
+        with_group(rows, stored(groups, "duplicate-groups"), "text_sha256")
         .withColumn("keep_id", F.when(alone, F.col(key)).otherwise(F.col("keep_id")))
+        .withColumn("kept", alone | (F.col("_keep") == F.col("_row")))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
-        .withColumn("kept", F.col("keep_id").eqNullSafe(F.col(key)))
+        .select(*[c for c in documents.columns if c not in added], *added)
     )

@@ -65,6 +65,16 @@ def test_exact_duplicates_keep_one_of_each_text(spark):
         assert (r.keep_id, r.group_size, r.kept) == (max(group), len(group), max(group) == r.doc_id)
 
 
+def test_repeated_rows_and_null_keys_keep_one_of_each_text(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (None, "c"), (3, "c"), (3, "c"), (4, "d"), (None, "e")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for largest, owner in ((False, 1), (True, 2)):
+        marked = exact_duplicates.mark_duplicates(documents, largest=largest).collect()
+        assert len(marked) == len(rows)
+        kept = sorted((r.text, r.doc_id) for r in marked if r.kept)
+        assert kept == [("a", owner), ("b", None), ("c", 3), ("d", 4), ("e", None)]
+
+
 def test_trie_over_its_budget_spills_and_forgets_nothing():
     draw, trie, wanted = random.Random(2), exact_duplicates.PatriciaTrie(budget=5_000), {}
     for i in range(3_000):
