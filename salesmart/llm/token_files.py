@@ -52,6 +52,8 @@ class TextTokenizer:
     PROBE = "Ab, cd! ef"
     PROBE_WORDS = ("Ab", ",", "cd", "!", "ef")
     SYMBOLS_AFTER_WORD = r"(\pL)([.,!?;:]+)(\s|$)"
+    # White space to Arrow, but not to tokenizers, which give these characters ids.
+    SEPARATORS = r"[\x1C-\x1F]"
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -73,6 +75,17 @@ class TextTokenizer:
         texts = filled(texts)
         if not self.by_word:
             return self._encode_words(texts.to_pylist())
+        whole = pc.match_substring_regex(texts, self.SEPARATORS)
+        if pc.any(whole).as_py():
+            flat, size = self._by_word(pc.if_else(whole, "", texts))
+            whole_flat, whole_size = self._encode_words(texts.filter(whole).to_pylist())
+            rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+            flat = np.insert(flat, np.repeat(np.cumsum(size)[rows], whole_size), whole_flat)
+            size[rows] = whole_size
+            return flat, size
+        return self._by_word(texts)
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         spaced = pc.replace_substring_regex(texts, self.SYMBOLS_AFTER_WORD, r"\1 \2\3")
         words, per_text = flat_lists(pc.utf8_split_whitespace(spaced))
         flat, size = self.words.ids(words)

@@ -23,6 +23,8 @@ TEXTS = [
     (4, "word " * 3000),
     (6, "a" * 2500),
     (7, "Hello, world! It's 12 o'clock.\n\nNew  paragraph"),
+    (8, "fields\x1fand\x1erecords \x1c\x1d, apart."),
+    (9, "the last one"),
 ]
 
 
