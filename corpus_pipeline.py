@@ -32,9 +32,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return without(docs, stored(others, "near-copies"), "doc_id")
+    rows = near_duplicates.numbered(docs)
+    others = near_duplicates.row_components(rows).where("NOT first").select("_row")
+    return without(rows, stored(others, "near-copies"), "_row").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

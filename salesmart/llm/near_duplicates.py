@@ -80,7 +80,7 @@ def _prefix(size, percent: int):
 
 
 def _sizes(documents: DataFrame, words: int) -> DataFrame:
-    """Stored rows (doc, set_id, n_shingles), and rows (shingle, found) of locally frequent shingles."""
+    """Stored rows (doc, own, set_id, n_shingles), and rows (shingle, found) of locally frequent shingles."""
 
     @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +94,16 @@ def _sizes(documents: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.chunked_array([part.column("doc"), none.cast(pa.int64())]).combine_chunks(),
+                        pa.chunked_array([part.column("own"), none.cast(pa.int64())]).combine_chunks(),
                         pa.array(ids + [None] * len(none), pa.binary()),
                         pa.array(np.concatenate([[len(s) for s in sets], np.zeros(len(none))]).astype(np.int64)),
                         pa.array(np.concatenate([np.zeros(len(sets), np.int64), shingles[often].view(np.int64)])),
                         pa.array(np.concatenate([np.zeros(len(sets)), found[often]]).astype(np.int64)),
                     ],
-                    ["doc", "set_id", "n_shingles", "shingle", "found"],
+                    ["doc", "own", "set_id", "n_shingles", "shingle", "found"],
                 )
 
-    return stored(documents.mapInArrow(run, "doc long, set_id binary, n_shingles long, shingle long, found long"), "shingle-sets")
+    return stored(documents.mapInArrow(run, "doc long, own long, set_id binary, n_shingles long, shingle long, found long"), "shingle-sets")
 
 
 def _codes(shingles: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -283,32 +284,53 @@ def _links(candidates: DataFrame, families: DataFrame, percent: int) -> DataFram
     return packed.groupBy("family", "pair").applyInArrow(join, "a long, b long")
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents``, stored with a number ``_row`` that no two rows share."""
+    return stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75
 ) -> DataFrame:
-    """Per document: ``key``, ``n_shingles`` and ``component_id``.
+    """Per row: ``key``, ``n_shingles`` and ``component_id``."""
+    rows = numbered(documents.select(key, text))
+    return row_components(rows, key, text, words, percent).select(key, "n_shingles", "component_id")
+
+
+def row_components(
+    rows: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75
+) -> DataFrame:
+    """Per row of a :func:`numbered` table: ``_row``, ``key``, ``n_shingles``, ``component_id`` and ``first``.
 
-    Documents link when the Jaccard similarity of their shingle sets is at least
-    ``percent`` hundredths; the component's id is its smallest key.  Texts
-    without words, null ones included, link with nothing.  Keys are integers;
-    rows with a null key have the component of their copies, if any.
-    ``documents`` should be a stored table, since it is read twice.
+    Rows link when the Jaccard similarity of their shingle sets is at least
+    ``percent`` hundredths; the component's id is its smallest key, and ``first``
+    tells one row of it that has this key.  Texts without words, null ones
+    included, link with nothing.  Keys are integers; they may repeat or be null,
+    and a component has a null id only if all its keys are null.
     """
-    rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    rows = rows.select(F.col("_row").alias("doc"), F.col(key).cast("long").alias("own"), F.col(text).alias("text"))
     found = _sizes(rows, words)
-    sets = found.where("found = 0").select("doc", "set_id", "n_shingles")
+    sets = found.where("found = 0").select("doc", "own", "set_id", "n_shingles")
     total = sets.count()
     hot = found.where("found > 0").groupBy("shingle").agg(F.sum("found").alias("found"))
     hot = hot.where(F.col("found") > total // (2 * HOT_SHARE))
     equal = sets.where("set_id IS NOT NULL").groupBy("set_id")
-    groups = stored(equal.agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("group_size")), "equal-sets")
-    copies = with_group(sets, groups.where("group_size > 1"), "set_id").where("doc <> first").select("doc")
-    single = rows.where("doc IS NOT NULL").join(stored(copies, "copies"), "doc", "left_anti")
+    # Rows without a key come after all others.
+    head = F.min(F.struct(F.col("own").isNull().alias("unnamed"), "own", "doc")).alias("head")
+    groups = stored(equal.agg(F.min("doc").alias("first"), head, F.count(F.lit(1)).alias("group_size")), "equal-sets")
+    copies = with_group(sets, groups.where("group_size > 1").drop("head"), "set_id").where("doc <> first").select("doc")
+    single = rows.select("doc", "text").join(stored(copies, "copies"), "doc", "left_anti")
     candidates = stored(_shared_shingles(single, hot, words, percent), "candidates")
     links = _links(candidates, _families(candidates, percent), percent)
     linked = connected_components(links).withColumnRenamed("node", "first")
     classes = groups.join(linked, "first", "left").where("group_size > 1 OR component IS NOT NULL")
-    classes = classes.select("set_id", "group_size", F.coalesce("component", "first").alias("component_id"))
+    classes = stored(classes.withColumn("component", F.coalesce("component", "first")), "linked-sets")
+    heads = classes.groupBy("component").agg(F.min("head").alias("least"), F.count(F.lit(1)).alias("members"))
+    classes = with_group(classes, stored(heads, "heads"), "component", "members").select("set_id", "group_size", "least")
     return with_group(sets, stored(classes, "classes"), "set_id").select(
-        F.col("doc").alias(key), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
+        F.col("doc").alias("_row"),
+        F.col("own").alias(key),
+        "n_shingles",
+        F.when(F.col("least").isNull(), F.col("own")).otherwise(F.col("least.own")).alias("component_id"),
+        F.coalesce(F.col("least.doc") == F.col("doc"), F.lit(True)).alias("first"),
     )

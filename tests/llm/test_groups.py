@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import exact_duplicates, groups, mixing, near_duplicates, nearest_neighbours, quality
 
 
@@ -54,6 +55,22 @@ def test_blocks_of_one_family_find_the_same_links(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(_documents(spark, texts)).collect()} == whole
 
 
+def test_repeated_rows_and_null_keys_have_one_first_row_per_component(spark):
+    base = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(base), " ".join([*base[:-1], "x"]), "one two three four five six"
+    rows = [(5, text), (5, text), (None, near), (3, near), (None, other), (None, other), (7, "alone"), (7, "alone"), (None, "")]
+    # One row per partition, so that each row is a slice of its own.
+    documents = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    table = near_duplicates.numbered(documents)
+    found = near_duplicates.row_components(table).join(table.select("_row", "text"), "_row").collect()
+    component = {text: 3, near: 3, other: None, "alone": 7, "": None}
+    assert len(found) == len(rows) and all(r.component_id == component[r.text] for r in found)
+    firsts = sorted((r.text, r.doc_id) for r in found if r["first"])
+    assert firsts == [("", None), ("alone", 7), (other, None), (near, 3)]
+    left = corpus_pipeline.dissimilar_documents(spark, documents, "")
+    assert left.columns == documents.columns and sorted(r.text for r in left.collect()) == [t for t, _ in firsts]
+
+
 def test_exact_duplicates_keep_one_of_each_text(spark):
     texts = ["a", "b", "a", None, "", "a" * 5000, "a" * 5000 + "b", "a"]
     rows = exact_duplicates.mark_duplicates(_documents(spark, texts), largest=True).collect()
