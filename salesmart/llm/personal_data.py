@@ -3,8 +3,8 @@
 Emails, network addresses, card and telephone numbers are found by pattern and
 check.  A wider generator proposes further spans, which may overlap these.  Gradient
 boosted trees, fitted to a bounded sample in which the checked spans are the known
-cases, judge each by its format and context; a threshold calibrated on other rows
-selects what is added.  Everything runs as DataFrame expressions in the JVM.
+cases, judge each by its format and context; a threshold calibrated on all spans
+held out from the sample selects what is added.  Everything runs as DataFrame expressions in the JVM.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.shared import stored
 
-# The trees and their threshold are fitted to at most this many proposed spans.
+# The trees are fitted to at most this many proposed spans, half of them known if there are enough.
 SAMPLE_SPANS = 10_000
 WANTED_PRECISION = 0.95
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -114,25 +114,37 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _training_sample(proposed: DataFrame) -> DataFrame | None:
+    """Known and unknown spans, drawn apart and weighted to their true shares; none if either is missing."""
+    totals = {r["known"]: r["count"] for r in proposed.groupBy("known").count().collect()}
+    if len(totals) < 2:
+        return None
+    taken = {known: min(total, SAMPLE_SPANS // 2) for known, total in totals.items()}
+    scale = sum(taken.values()) / sum(totals.values())
+    drawn = [
+        proposed.where(F.col("known") == known)
+        .orderBy(F.xxhash64("row", "start"), "row", "start")
+        .limit(taken[known])
+        .withColumn("weight", F.lit(scale * totals[known] / taken[known]))
+        for known in (False, True)
+    ]
+    return drawn[0].union(drawn[1])
+
+
 def _selected(proposed: DataFrame) -> DataFrame | None:
-    """Proposed spans that the trees select; none if the sample has too few cases of either kind."""
+    """Proposed spans that the trees select; none without known and unknown spans to learn from."""
     columns = {name: column.cast("double") for name, column in _features().items()}
     features = VectorAssembler(inputCols=list(columns), outputCol="features")
-    rows = features.transform(proposed.withColumns(columns))
-    order = F.xxhash64("row", "start")
-    sample = stored(
-        rows.orderBy(order, "row", "start").limit(SAMPLE_SPANS).select(
-            "features", F.col("known").cast("double").alias("label"), (F.pmod(order, F.lit(4)) == 0).alias("held_out")
-        ),
-        "span-sample",
-    )
-    cases = {r["label"]: r["count"] for r in sample.where("NOT held_out").groupBy("label").count().collect()}
-    if min(cases.get(0.0, 0), cases.get(1.0, 0)) < 20:
+    held_out = F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0
+    sample = _training_sample(proposed.where(~held_out))
+    if sample is None:
         return None
-    trees = GBTClassifier(maxDepth=4, maxIter=12, seed=1, cacheNodeIds=False)
-    model = trees.fit(sample.where("NOT held_out"))
+    label = F.col("known").cast("double").alias("label")
+    sample = stored(features.transform(sample.withColumns(columns)).select("features", label, "weight"), "span-sample")
+    model = GBTClassifier(maxDepth=4, maxIter=12, seed=1, cacheNodeIds=False, weightCol="weight").fit(sample)
     score = F.floor(vector_to_array("probability")[1] * 100)
-    levels = model.transform(sample.where("held_out")).groupBy(score.alias("score")).agg(F.sum("label").alias("known"), F.count("label").alias("all"))
+    rows = features.transform(proposed.withColumns(columns))
+    levels = model.transform(rows.where(held_out)).groupBy(score.alias("score")).agg(F.sum(label).alias("known"), F.count(F.lit(1)).alias("all"))
     # Over the at most 101 score levels, not over rows.
     upwards = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     precise = levels.withColumn("precision", F.sum("known").over(upwards) / F.sum("all").over(upwards))

@@ -152,6 +152,18 @@ def test_checked_spans_equal_plain_patterns(spark):
         assert [tuple(s) for s in row.checked] == sorted(wanted)
 
 
+def test_rare_known_spans_still_teach_what_else_to_add(spark, monkeypatch):
+    """All addresses and numbers here are made up for the test."""
+    monkeypatch.setattr(personal_data, "SAMPLE_SPANS", 400)
+    texts = [f"row 2024{i:06d} done" for i in range(6000)]
+    texts += [f"write to user{i}@mail{i % 7}.example now" for i in range(120)]
+    # Not an address by the strict pattern, but in its form and place.
+    texts += [f"write to user{i}@mailhost{i} now" for i in range(4)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id for r in personal_data.find_personal_data(table).collect() if r.added}
+    assert added == set(range(6120, 6124))
+
+
 def test_language_model_prefers_text_to_shuffled_letters(spark):
     sentence = "the rain in the north ends when the wind turns and the sun returns to the shore "
     draw = random.Random(4)
