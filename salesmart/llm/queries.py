@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_pairs, exact_duplicates, language_model, mixing, near_duplicates, nearest_neighbours, personal_data, quality, token_files, web_archives
+from salesmart.llm import byte_pairs, exact_duplicates, language_model, mixing, near_duplicates, nearest_neighbours, personal_data, quality, sharding, token_files, web_archives
 from salesmart.llm.shared import new_folder, stored
 
 
@@ -114,3 +114,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how probable its characters are given those around them."""
     return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into 24 contiguous shards of nearly equal bytes and report each one's place."""
+    placed = sharding.balanced_shards(_table(spark, folder, "documents"), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
