@@ -39,6 +39,8 @@ UNIT_ENDS = (r"([^\pZ\t-\r\x{85}])([\pZ\t-\r\x{85}])", r"(\pL)([^\pL\pN\pZ\x00-\
 MARK = "\x01"
 
 LONG_PIECE = 64
+# Long pieces merge together up to this size, since every step writes them anew.
+LONG_BYTES = 32 << 10
 PIECES_PER_QUERY = 25_000
 TEXT_AT_ONCE = 2 << 20
 UNITS_KEPT = 150_000
@@ -118,9 +120,12 @@ class BytePairs:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.units = IdTable(self._encode_units, limit=UNITS_KEPT)
+        self._connect()
+
+    def _connect(self) -> None:
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.tables: set[str] = set()
 
     def _table(self, name: str, **columns) -> None:
@@ -129,12 +134,11 @@ class BytePairs:
         self.db.unregister("given")
         self.tables.add(name)
 
-    def _load_merges(self) -> None:
-        """Every way to put a token together from two others, made once it is needed."""
-        if "merges" in self.tables:
-            return
+    @functools.cached_property
+    def merges(self) -> np.ndarray:
+        """Every way to put a token together from two others: both parts in one number, and the whole."""
         known = self.ranks
-        merges = np.array(
+        return np.array(
             [
                 (known[t[:i]] << 32 | known[t[i:]], rank)
                 for t, rank in known.items()
@@ -143,7 +147,10 @@ class BytePairs:
             ],
             dtype=np.int64,
         ).reshape(-1, 2)
-        self._table("merges", pair=merges[:, 0], merged=merges[:, 1].astype(np.int32))
+
+    def _load_merges(self) -> None:
+        if "merges" not in self.tables:
+            self._table("merges", pair=self.merges[:, 0], merged=self.merges[:, 1].astype(np.int32))
 
     def _load_vocabulary(self) -> None:
         if "vocabulary" not in self.tables:
@@ -176,7 +183,9 @@ class BytePairs:
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
         short = np.flatnonzero((whole < 0) & (length <= LONG_PIECE))
         blocks = [(short[i : i + PIECES_PER_QUERY], MERGE_LEFTMOST) for i in range(0, len(short), PIECES_PER_QUERY)]
-        blocks += [(np.array([i]), MERGE_EVERYWHERE) for i in np.flatnonzero((whole < 0) & (length > LONG_PIECE))]
+        long = np.flatnonzero((whole < 0) & (length > LONG_PIECE))
+        together = np.cumsum(length[long]) // LONG_BYTES
+        blocks += [(long[together == part], MERGE_EVERYWHERE) for part in np.unique(together)]
         order, flat, sizes = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]], [np.ones((whole >= 0).sum(), np.int64)]
         for rows, query in blocks:
             piece, token = self._merge([pieces[i] for i in rows], query)
@@ -235,6 +244,8 @@ class BytePairs:
     def rest(self) -> None:
         """Give memory back at the end of a task; the worker may do other work next."""
         self.units.clear()
+        self.db.close()
+        self._connect()
 
 
 def _units(text: str) -> list[str]:

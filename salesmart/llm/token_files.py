@@ -18,6 +18,7 @@ import itertools
 import json
 import os
 import struct
+import sys
 import uuid
 from collections.abc import Collection, Iterator
 
@@ -61,6 +62,17 @@ class TextTokenizer:
         self.words = IdTable(self._encode_words)
         apart = [i for word in self.PROBE_WORDS for i in self._whole([word])[0]]
         self.by_word = self._whole([self.PROBE])[0] == apart
+        self.only_whole = self.SEPARATORS + self._marked_letters()
+
+    def _marked_letters(self) -> str:
+        """A pattern for symbols after letters that normalising turns into a letter and a mark.
+
+        The mark belongs with the symbols, so that no cut is right between them.
+        """
+        normalizer = self.tokenizer.normalizer
+        letters = filter(str.isalpha, map(chr, range(sys.maxunicode + 1))) if normalizer else ()
+        marked = [c for c in letters if not normalizer.normalize_str(c)[-1:].isalpha()]
+        return f"|[{''.join(marked)}][.,!?;:]" if marked else ""
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -75,7 +87,7 @@ class TextTokenizer:
         texts = filled(texts)
         if not self.by_word:
             return self._encode_words(texts.to_pylist())
-        whole = pc.match_substring_regex(texts, self.SEPARATORS)
+        whole = pc.match_substring_regex(texts, self.only_whole)
         if pc.any(whole).as_py():
             flat, size = self._by_word(pc.if_else(whole, "", texts))
             whole_flat, whole_size = self._encode_words(texts.filter(whole).to_pylist())

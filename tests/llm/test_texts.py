@@ -65,6 +65,27 @@ def test_long_pieces_merge_like_the_library():
         assert ids.tolist() == encoding.encode_ordinary(text)
 
 
+def test_text_without_spaces_merges_together_not_piece_by_piece(monkeypatch):
+    with open(_ranks(), "rb") as file:
+        pairs = byte_pairs.BytePairs(file.read())
+    draw, queries = random.Random(6), []
+    monkeypatch.setattr(pairs, "_merge", lambda some, query, inner=pairs._merge: queries.append(len(some)) or inner(some, query))
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(30)) for _ in range(700)]
+    flat, _ = pairs.encode(pa.array(texts))
+    assert flat.tolist() == [i for ids in _reference().encode_ordinary_batch(texts) for i in ids]
+    assert sum(queries) == 700 and len(queries) <= 3
+
+
+def test_every_character_before_symbols_has_the_librarys_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    texts = [f"A{chr(c)}. {chr(c)}, b" for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    flat, size = token_files.TextTokenizer(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch_fast(texts, add_special_tokens=False)
+    assert size.tolist() == [len(e.ids) for e in expected]
+    assert flat.tolist() == [i for e in expected for i in e.ids]
+
+
 def test_token_files_hold_all_ids_in_key_order(spark, documents, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(documents, path, f"{scratch}/all", end_id=2)
