@@ -6,6 +6,7 @@ compiled code and Python sees each distinct word of a batch only once.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Callable, Iterator
 
@@ -17,12 +18,19 @@ SLICE_BYTES = 4 << 20
 
 
 def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """For functions of Arrow batches: give back what Arrow holds in reserve once a task ends."""
+    """For functions of Arrow batches: give back what a worker holds in reserve once a task ends.
+
+    Workers live on between tasks and beside the executor's own memory.  The C
+    library keeps freed memory unless it is asked to trim it.
+    """
 
     @functools.wraps(run)
     def wrapped(batches: Iterator) -> Iterator:
         yield from run(batches)
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
 
     return wrapped
 

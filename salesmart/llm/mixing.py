@@ -86,8 +86,9 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float, most: floa
     """
     sized = documents.select(F.col(source).alias("source"), word_count(text).alias("size"))
     targets = target_sizes(weights_in_turn(source_sizes(sized), weights), share, most)
-    rates = targets.select("source_key", "source", "source_documents", F.col("rate").alias("_rate"))
-    rows = documents.withColumn("_mixed_key", F.col(key)).withColumn("_mixed_source", F.col(source))
-    taken = with_copies(rows, rates.withColumnRenamed("_rate", "rate"), "_mixed_key", "_mixed_source")
-    repeats = F.expr("explode(sequence(1, cast(copies AS int)))")
-    return taken.where("copies > 0").select(*documents.columns, repeats.alias("_copy")).drop("_copy")
+    # The documents' own columns travel under other names, which no figure of a source can have.
+    own = {f"own{i}": name for i, name in enumerate(documents.columns)}
+    rows = documents.select(F.col(key).alias("key"), F.col(source).alias("source"), *[F.col(n).alias(o) for o, n in own.items()])
+    taken = with_copies(rows, targets, "key", "source").where("copies > 0")
+    repeated = taken.select(*own, F.expr("explode(sequence(1, cast(copies AS int)))").alias("copy"))
+    return repeated.select(*[F.col(o).alias(n) for o, n in own.items()])
