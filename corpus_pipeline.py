@@ -7,6 +7,7 @@ encoded.  Each stage is written as Parquet and read again as the next one's inpu
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,44 @@ from salesmart.llm.shared import stored
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+USED = ("doc_id", "text", "source", "lang")
+
+
+def _under_other_names(stage):
+    """Hide the columns that a stage does not use, so that none can clash with its own."""
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        hidden = {name: name if name in USED else f"own{i}" for i, name in enumerate(docs.columns)}
+        kept = stage(spark, docs.toDF(*hidden.values()), sf_dir)
+        return kept.select(*[F.col(other).alias(name) for name, other in hidden.items()])
+
+    return run
+
+
+@_under_other_names
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
-    scores = quality.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return without(docs, stored(scores.where("NOT kept").select("doc_id"), "rejected"), "doc_id")
+    rows = near_duplicates.numbered(docs)
+    labels = rows.select("doc_id", "_row").join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id")
+    # Judged by row, so that documents that share an id, or have none, stand for themselves.
+    judged = rows.select(F.col("_row").alias("doc_id"), "text", "source", "lang")
+    scores = quality.score_quality(judged, labels.select(F.col("_row").alias("doc_id"), "quality"))
+    return without(rows, stored(scores.where("NOT kept").select(F.col("doc_id").alias("_row")), "rejected"), "_row")
 
 
+@_under_other_names
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_duplicates.mark_duplicates(docs).where("kept").select(*docs.columns)
+    return exact_duplicates.mark_duplicates(docs).where("kept")
 
 
+@_under_other_names
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     rows = near_duplicates.numbered(docs)
     others = near_duplicates.row_components(rows).where("NOT first").select("_row")
-    return without(rows, stored(others, "near-copies"), "_row").select(*docs.columns)
+    return without(rows, stored(others, "near-copies"), "_row")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
