@@ -42,7 +42,7 @@ LONG_PIECE = 64
 # Long pieces merge together up to this size, since every step writes them anew.
 LONG_BYTES = 32 << 10
 PIECES_PER_QUERY = 25_000
-TEXT_AT_ONCE = 2 << 20
+TEXT_AT_ONCE = 1 << 20
 UNITS_KEPT = 150_000
 DOCUMENTS_AT_ONCE = 256
 
