@@ -21,6 +21,12 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 USED = ("doc_id", "text", "source", "lang")
+# Rows that travel to Python at once; texts are long, and each batch is held several times.
+BATCH_ROWS = "1000"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def _under_other_names(stage):
@@ -28,6 +34,7 @@ def _under_other_names(stage):
 
     @functools.wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        _small_batches(spark)
         hidden = {name: name if name in USED else f"own{i}" for i, name in enumerate(docs.columns)}
         kept = stage(spark, docs.toDF(*hidden.values()), sf_dir)
         return kept.select(*[F.col(other).alias(name) for name, other in hidden.items()])
@@ -67,6 +74,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the bytes of text that they decode to."""
+    _small_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = byte_pairs.encode(docs, ranks, decoded="bytes")
     return encoded.select("doc_id", "tokens", F.octet_length("bytes").alias("text_bytes"))
