@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import approx, catalogue, forecast, quality, reports, staff, storage
+from salesmart.plans import approx, baskets, catalogue, customers, forecast, prices, quality, reports, staff, storage
 from salesmart.plans.mart import stored_star
 from salesmart.plans.staging import build_star
 from salesmart.schemas import TABLES
@@ -243,6 +243,31 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_cohort_retention(_model(spark, root))
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: scores from 1 to 5 for recency, frequency and revenue."""
+    return customers.customer_rfm_scores(reports.customer_lifetime_summary(_model(spark, root)))
+
+
+def customer_purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's buying spells, separated by pauses of over 90 days."""
+    return customers.customer_purchase_sessions(read_table(spark, root, "invoice"))
+
+
+def albums_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of albums sold on one invoice, with its lift over chance."""
+    return baskets.albums_bought_together(*read_tables(spark, root, ("invoice_line", "track")).values())
+
+
+def album_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten albums for every customer, learned from what sells together."""
+    return baskets.album_recommendations(*read_tables(spark, root, ("invoice_line", "invoice", "track")).values())
+
+
+def track_price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each track's price history, with what it sold at each price."""
+    return prices.track_price_periods(*read_tables(spark, root, ("invoice_line", "invoice")).values())
+
+
 # ---- catalogue ---------------------------------------------------------------
 
 

@@ -3,6 +3,8 @@
 * :func:`left_lookup` is a left equi-join that spreads rows with a NULL key
   over the shuffle partitions instead of hashing them all to one; they can
   never match and come out with NULL lookup columns.
+* :func:`hot_lookup` is an inner equi-join in which keys that hold a large share
+  of the rows are looked up where the rows are.
 
 Which side to broadcast is left to Spark's adaptive execution, which decides
 from sizes measured at run time (see :mod:`salesmart.session`).
@@ -45,3 +47,30 @@ def left_lookup(
     keyed = left.withColumn("__lk", F.coalesce(F.col(left_key), spread))
     cond = (keyed["__lk"] == r["__rk"]) & keyed[left_key].isNotNull()
     return keyed.join(r, cond, "left").drop("__lk", "__rk")
+
+
+# Fewer keys than this can each hold more than a thousandth of all rows.
+MOST_HOT_KEYS = 1_000
+
+
+def hot_lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join of ``left`` with ``right``, which has one row per ``key``.
+
+    Keys of more than a thousandth of all rows, of which there are fewer than a
+    thousand, are broadcast, so a best seller's sales never meet in one task.  The
+    other rows join by key.  ``left`` is read once more to count its keys.
+    """
+    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    total = left.count()
+    frequent = counts.where(F.col("__rows") * MOST_HOT_KEYS > total).select(key)
+    values = [c for c in right.columns if c != key]
+    hot = right.join(F.broadcast(frequent), key).select(key, F.struct(*values).alias("__hot"))
+    marked = left.join(F.broadcast(hot), key, "left")
+    # Rows already answered take a second key of their own, which spreads them.
+    rest = right.select(F.col(key).alias("__key"), F.lit(0).cast("long").alias("__deal"), F.struct(*values).alias("__cold"))
+    deal = F.when(F.col("__hot").isNull(), F.lit(0)).otherwise(F.xxhash64(*left.columns))
+    joined = marked.withColumn("__own", deal).join(
+        rest, (F.col(key) == F.col("__key")) & (F.col("__own") == F.col("__deal")), "left"
+    )
+    found = joined.withColumn("__found", F.coalesce("__hot", "__cold")).where("__found IS NOT NULL")
+    return found.select(*left.columns, *[F.col("__found")[v].alias(v) for v in values])

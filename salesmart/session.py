@@ -13,7 +13,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed join partitions.
@@ -59,6 +59,16 @@ def shared_dir(spark: SparkSession) -> str:
     return own
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    What follows neither repeats its work nor depends on the executors that did it.
+    """
+    path = f"{shared_dir(df.sparkSession)}/salesmart/kept/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scoped_name(prefix: str, source_root: str) -> str:
     """A catalog-safe name tied to one input folder, e.g. ``star_sf0_01_1a2b3c``."""
     base = re.sub(r"[^0-9A-Za-z]+", "_", os.path.basename(source_root.rstrip("/")))
