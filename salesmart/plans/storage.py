@@ -3,8 +3,9 @@
 Tables are Parquet files at an explicit folder (normally under the session's
 shared ``spark.checkpoint.dir``) and registered in the session catalog under a
 database, so later jobs read them with ``spark.table``.  Writing the files of
-a table is one Spark job.  Every write takes a new folder and the name is moved to
-it at the end, so running readers keep the files they started with.
+a table is one Spark job.  Every write takes a new folder and the name is pointed at
+it at the end: running readers keep the files they started with, and a write that stops
+half-way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
@@ -38,24 +40,46 @@ def store_table(
     Returns the stored table read back, which also cuts the lineage.
     """
     ensure_database(spark, database, location)
-    full = f"`{database}`.`{name}`"
-    if mode == "error" and table_exists(spark, database, name):
+    exists = table_exists(spark, database, name)
+    if mode == "error" and exists:
         raise RuntimeError(f"table {database}.{name} already exists")
-    writer = df
-    if bucket_by is not None:
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = df.repartition(n, bucket_by)
-        out = writer.write.bucketBy(n, bucket_by).sortBy(bucket_by)
-    else:
-        out = writer.write
-    version = uuid.uuid4().hex
-    written = f"`{database}`.`{name}_{version}`"
-    out.format("parquet").option("path", f"{location}/{name}/v-{version}").saveAsTable(written)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"ALTER TABLE {written} RENAME TO {full}")
+    path = f"{location}/{name}/v-{uuid.uuid4().hex}"
+    if bucket_by is None:
+        df.write.parquet(path)
+        return name_files(spark, database, name, path, df.schema)
+    # Only the catalog knows a table's buckets, so a bucketed table is named as it is written.
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if exists:
+        spark.sql(f"DROP TABLE `{database}`.`{name}`")
+    out = df.repartition(n, bucket_by).write.bucketBy(n, bucket_by).sortBy(bucket_by)
+    out.format("parquet").option("path", path).saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def name_files(spark: SparkSession, database: str, name: str, path: str, schema: StructType) -> DataFrame:
+    """Make ``database.name`` the table of the Parquet files in ``path``.
+
+    A table of the same columns is pointed at the new files in one step, so readers
+    always find it, and no other name is ever taken.  Only a change of columns needs
+    the old table dropped first.
+    """
+    full = f"`{database}`.`{name}`"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    if table_exists(spark, database, name):
+        stored = spark.table(full).schema
+        if [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in schema] and not _bucketed(spark, database, name):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(full)
+            return spark.table(full)
+        spark.sql(f"DROP TABLE {full}")
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet LOCATION '{path}'")
     return spark.table(full)
 
 
+def _bucketed(spark: SparkSession, database: str, name: str) -> bool:
+    return any(column.isBucket for column in spark.catalog.listColumns(f"`{database}`.`{name}`"))
+
+
 def register_external(
     spark: SparkSession, database: str, location: str, name: str, path: str, schema=None
 ) -> None:
@@ -98,15 +122,11 @@ def store_lanes(
     Every lane folder is created, empty or not, so each table always exists.
     """
     ensure_database(spark, database, location)
-    root = f"{location}/{folder}"
-    df.write.mode("overwrite").partitionBy(lane).parquet(root)
+    root = f"{location}/{folder}/v-{uuid.uuid4().hex}"
+    df.write.partitionBy(lane).parquet(root)
     fields = {f.name: f for f in df.schema}
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     for name, (value, columns) in tables.items():
         path = f"{root}/{lane}={value}"
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(conf).mkdirs(hpath)
-        cols = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in columns)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet LOCATION '{path}'")
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+        name_files(spark, database, name, path, StructType([fields[c] for c in columns]))

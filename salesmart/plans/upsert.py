@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.storage import ensure_database, table_exists
+from salesmart.plans.storage import ensure_database, name_files, table_exists
 
 KEY = "InvoiceLineId"
 
@@ -31,13 +31,7 @@ def one_row_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
 def _write_version(spark: SparkSession, df: DataFrame, database: str, name: str, location: str):
     path = f"{location}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    full = f"`{database}`.`{name}`"
-    if table_exists(spark, database, name):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(f"{database}.{name}")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-    return spark.table(full)
+    return name_files(spark, database, name, path, df.schema)
 
 
 def store_keyed(

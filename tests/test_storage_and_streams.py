@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import quality
+from salesmart.plans import quality, storage
 from salesmart.plans.staging import STAR_TABLES, build_star
 from salesmart.plans.star import StarModel, fact_sales
 from salesmart.plans.storage import drop_tables, register_external, table_exists
@@ -42,6 +43,34 @@ def test_star_build_rerun_and_restart(spark, scratch):
     assert {n: bag(spark.table(f"t_star.{n}").collect()) for n in STAR_TABLES} == snapshot
 
 
+def test_a_stop_between_writing_and_naming_leaves_no_other_table(spark, scratch, monkeypatch):
+    _stage(spark, data_dir("odd"), "u_stage", f"{scratch}/stage")
+    named, inner = [], storage.name_files
+
+    def stopping(spark, database, name, *rest):
+        named.append(name)
+        if len(named) > 2:
+            raise RuntimeError("stopped for the test")
+        return inner(spark, database, name, *rest)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "name_files", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            build_star(spark, "u_stage", "u_star", f"{scratch}/star", parallel=1)
+    assert {t.name for t in spark.catalog.listTables("u_star")} == set(named[:2])
+    counts = {r[0]: r[1] for r in build_star(spark, "u_stage", "u_star", f"{scratch}/star").collect()}
+    assert {t.name for t in spark.catalog.listTables("u_star")} == set(STAR_TABLES) == set(counts)
+
+    # Stopped again while the star is stored anew: readers still find all six.
+    _stage(spark, data_dir("odd"), "u_stage", f"{scratch}/stage")
+    named.clear()
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "name_files", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            build_star(spark, "u_stage", "u_star", f"{scratch}/star", parallel=1)
+    assert {n: spark.table(f"u_star.{n}").count() for n in STAR_TABLES} == counts
+
+
 def test_upsert_merges_by_line_id(spark, scratch):
     t = StarModel.read(spark, data_dir("odd")).tables
     facts = lambda lines: fact_sales(lines, t["invoice"], t["store_customer"], t["employee"])
