@@ -53,15 +53,17 @@ def left_lookup(
 MOST_HOT_KEYS = 1_000
 
 
-def hot_lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner equi-join of ``left`` with ``right``, which has one row per ``key``.
+def hot_lookup(left: DataFrame, right: DataFrame, key: str, counted: DataFrame | None = None) -> DataFrame:
+    """Inner equi-join of ``left`` with ``right``, which has one or a few rows per ``key``.
 
     Keys of more than a thousandth of all rows, of which there are fewer than a
     thousand, are broadcast, so a best seller's sales never meet in one task.  The
-    other rows join by key.  ``left`` is read once more to count its keys.
+    other rows join by key.  The keys are counted in ``counted``, a cheaper table with
+    the same keys about as often, or in ``left`` itself, which is then read twice more.
     """
-    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    total = left.count()
+    counted = left if counted is None else counted
+    counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    total = counted.count()
     frequent = counts.where(F.col("__rows") * MOST_HOT_KEYS > total).select(key)
     values = [c for c in right.columns if c != key]
     hot = right.join(F.broadcast(frequent), key).select(key, F.struct(*values).alias("__hot"))

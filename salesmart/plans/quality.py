@@ -77,25 +77,36 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan references per declared relation (NULL references are not orphans).
 
-    References are counted per key before the match, so a key that many rows name
-    is one row in it.
+    Each table is read once and names its keys for every relation it takes part in, as
+    a reference or as a parent.  One aggregation per relation and key then tells
+    references without a parent; a key that many rows name collapses before it.
     """
-    out = []
-    for rel in RELATIONS:
-        child = tables[rel.child_table].select(F.col(rel.child_column).alias("k"))
-        parent = tables[rel.parent_table].select(F.col(rel.parent_column).alias("k"))
-        parent = parent.where(F.col("k").isNotNull()).distinct()
-        named = child.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-        orphans = named.join(parent, "k", "left_anti")
-        out.append(
-            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphans")).select(
-                F.lit(rel.child_table).alias("child_table"),
-                F.lit(rel.child_column).alias("child_column"),
-                F.lit(rel.parent_table).alias("parent_table"),
-                F.col("orphans").cast("bigint").alias("orphans"),
-            )
+    named = []
+    for spec in TABLES.values():
+        keys = [
+            F.struct(F.lit(i).alias("relation"), F.col(column).cast("bigint").alias("k"), F.lit(n).cast("bigint").alias("references"))
+            for i, rel in enumerate(RELATIONS)
+            for table, column, n in ((rel.child_table, rel.child_column, 1), (rel.parent_table, rel.parent_column, 0))
+            if table == spec.name
+        ]
+        if keys:
+            named.append(tables[spec.name].select(F.explode(F.array(*keys)).alias("r")).select("r.*"))
+    found = _union(named).where(F.col("k").isNotNull()).groupBy("relation", "k")
+    found = found.agg(F.sum("references").alias("n"), F.min("references").alias("least"))
+    orphans = found.where("least > 0").groupBy("relation").agg(F.sum("n").alias("orphans"))
+    declared = [
+        F.struct(
+            F.lit(i).alias("relation"),
+            F.lit(rel.child_table).alias("child_table"),
+            F.lit(rel.child_column).alias("child_column"),
+            F.lit(rel.parent_table).alias("parent_table"),
         )
-    return _union(out)
+        for i, rel in enumerate(RELATIONS)
+    ]
+    relations = orphans.sparkSession.range(1).select(F.explode(F.array(*declared)).alias("r")).select("r.*")
+    return relations.join(orphans, "relation", "left").select(
+        "child_table", "child_column", "parent_table", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans")
+    )
 
 
 def check_column_bounds(tables: dict[str, DataFrame]) -> DataFrame:

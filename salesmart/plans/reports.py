@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.revenue import REVENUE_TYPE, line_revenue, ratio
+from salesmart.operators.joins import hot_lookup
 from salesmart.operators.ranking import rank_within, top_k
 from salesmart.plans.star import StarModel
 
@@ -78,9 +79,11 @@ def _album_months(m: StarModel, month: str) -> DataFrame:
 
     Most tracks sell about once a month, so sums per track and month are nearly as
     many as the sales: the sales meet their album title first and are summed once.
+    Best sellers are looked up in place, so no task holds all sales of one track.
     """
     titles = m.dim_track.select("TrackId", F.col("Album").alias("AlbumName"))
-    return _dated(m).join(titles, "TrackId").groupBy("Year", month, "AlbumName").agg(
+    sales = _dated(m).select("TrackId", "Year", month, "Quantity", "UnitPrice")
+    return hot_lookup(sales, titles, "TrackId", m.fact_sales.select("TrackId")).groupBy("Year", month, "AlbumName").agg(
         F.sum(line_revenue()).cast(REVENUE_TYPE).alias("TotalRevenue")
     )
 
