@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import approx, baskets, catalogue, customers, forecast, prices, quality, reports, staff, storage
+from salesmart.plans import approx, baskets, catalogue, customers, forecast, names, prices, quality, reports, staff, storage
 from salesmart.plans.mart import stored_star
 from salesmart.plans.staging import build_star
 from salesmart.schemas import TABLES
@@ -361,6 +361,11 @@ def late_invoices(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_invoices(read_table(spark, root, "invoice"))
 
 
+def catalogue_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Artist, album and track names that are probably one name written differently."""
+    return names.catalogue_name_variants(read_tables(spark, root, tuple(names.KINDS)))
+
+
 def album_title_namesakes(spark: SparkSession, root: str) -> DataFrame:
     """Album titles shared by several album ids."""
     return quality.album_title_namesakes(read_table(spark, root, "album"))
