@@ -7,13 +7,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from salesmart.session import kept
 
 KINDS = {"artist": "Name", "album": "Title", "track": "Name"}
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def compared_form(names: pd.Series) -> pd.Series:
     """Names without accents, case and extra white space."""
     plain = names.map(lambda name: "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c)))
