@@ -42,7 +42,7 @@ LONG_PIECE = 64
 # Long pieces merge together up to this size, since every step writes them anew.
 LONG_BYTES = 32 << 10
 PIECES_PER_QUERY = 25_000
-TEXT_AT_ONCE = 1 << 20
+TEXT_AT_ONCE = 2 << 20
 UNITS_KEPT = 150_000
 DOCUMENTS_AT_ONCE = 256
 
@@ -269,11 +269,14 @@ def encode(
     key: str = "doc_id",
     text: str = "text",
     decoded: str | None = None,
+    at_once: int = TEXT_AT_ONCE,
 ) -> DataFrame:
     """Token ids of every whole text: columns ``key`` and ``tokens`` (array of int).
 
     With ``decoded``, a column of that name holds the bytes that the ids decode to,
     from the same Python workers, so that a copy of the vocabulary serves both.
+    ``at_once`` is how many bytes of text a worker encodes together: fewer take less
+    memory and a little more time.
     Null and empty texts have no tokens; repeated rows each give a row; further
     columns of ``documents`` are not read.  An empty table gives an empty table.
     """
@@ -284,7 +287,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _loaded(shared.value)
         for batch in batches:
-            for part in text_slices(batch, "text", TEXT_AT_ONCE):
+            for part in text_slices(batch, "text", at_once):
                 flat, size = pairs.encode(part.column("text"))
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 columns = [part.column("key"), pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))]
