@@ -76,7 +76,7 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The token ids of every document, and the bytes of text that they decode to."""
     _small_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_pairs.encode(docs, ranks, decoded="bytes")
+    encoded = byte_pairs.encode(docs, ranks, decoded="bytes", at_once=1 << 20)
     return encoded.select("doc_id", "tokens", F.octet_length("bytes").alias("text_bytes"))
 
 
