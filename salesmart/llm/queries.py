@@ -111,9 +111,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, digest.alias("base_sha256"), every.alias("spans"))
 
 
-def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how probable its characters are given those around them."""
-    return language_model.score_documents(_table(spark, folder, "documents"))
+def document_likelihood(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how probable its subwords are given those around them."""
+    return language_model.score_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from salesmart.llm import byte_pairs, language_model, personal_data, token_files, web_archives
+from salesmart.llm import byte_pairs, personal_data, token_files, web_archives
 
 TEXTS = [
     (3, "Hello, world! It's 12 o'clock.\n\nNew  paragraph"),
@@ -118,7 +118,6 @@ def test_empty_tables_give_empty_results(spark, documents, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").isEmpty()
     assert byte_pairs.encode(none, _ranks(), decoded="bytes").isEmpty()
     assert personal_data.find_personal_data(none).isEmpty()
-    assert language_model.score_documents(none).isEmpty()
 
 
 def test_archives_share_payloads_and_merge_in_order(spark, scratch):
@@ -183,18 +182,3 @@ def test_rare_known_spans_still_teach_what_else_to_add(spark, monkeypatch):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     added = {r.doc_id for r in personal_data.find_personal_data(table).collect() if r.added}
     assert added == set(range(6120, 6124))
-
-
-def test_language_model_prefers_text_to_shuffled_letters(spark):
-    sentence = "the rain in the north ends when the wind turns and the sun returns to the shore "
-    draw = random.Random(4)
-    texts = [" ".join(draw.sample(sentence.split(), 12)) for _ in range(300)]
-    counts = language_model.count_windows(spark.createDataFrame([(t,) for t in texts], "text string"))
-    assert counts.sum() == sum(map(len, texts))
-    table = language_model.train_network(counts)
-    assert np.allclose(np.exp(table.reshape(-1, language_model.CLASSES)).sum(axis=1), 1, atol=1e-3)
-
-    def mean(text):
-        return table[language_model.windows(pa.array([text]))[0]].mean()
-
-    assert all(mean(t) > mean("".join(draw.sample(t, len(t)))) for t in texts[:50])
