@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import approx, baskets, catalogue, customers, forecast, names, prices, quality, reports, staff, storage
+from salesmart.plans import approx, baskets, catalogue, customers, forecast, levels, names, prices, quality, reach, reports, staff, storage
 from salesmart.plans.mart import stored_star
 from salesmart.plans.staging import build_star
 from salesmart.schemas import TABLES
@@ -263,6 +263,18 @@ def album_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return baskets.album_recommendations(*read_tables(spark, root, ("invoice_line", "invoice", "track")).values())
 
 
+def artist_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each artist leads customers on to other artists, as shares of 1."""
+    tables = read_tables(spark, root, ("invoice_line", "invoice", "track", "album"))
+    return reach.artist_reach(reach.discoveries(*tables.values()))
+
+
+def album_revenue_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The months in which an album's monthly revenue moved to a lastingly other level."""
+    model = _model(spark, root)
+    return levels.album_revenue_breaks(reports.revenue_trend_monthly(model), reports.revenue_trend_by_album(model))
+
+
 def track_price_periods(spark: SparkSession, root: str) -> DataFrame:
     """Each track's price history, with what it sold at each price."""
     return prices.track_price_periods(*read_tables(spark, root, ("invoice_line", "invoice")).values())
