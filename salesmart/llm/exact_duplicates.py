@@ -92,10 +92,10 @@ class PatriciaTrie:
     def _spill(self) -> None:
         """Move the largest subtree below the first fork to a file."""
         node = self.root
-        while len(node.children) == 1 and not node.copies:
+        while len(node.children) == 1:
             (node,) = node.children.values()
         open_children = [c for c in node.children.values() if c.file is None]
-        if len(node.children) < 2 or not open_children:
+        if not open_children:
             return
         weight = {id(c): sum(len(n.label) + NODE_BYTES for n, _ in _walk(c)) for c in open_children}
         top = max(open_children, key=lambda c: weight[id(c)])

@@ -103,6 +103,17 @@ def test_trie_over_its_budget_spills_and_forgets_nothing():
     assert {t: (owner, copies) for t, owner, copies in found} == wanted and len(found) == len(wanted)
 
 
+def test_trie_spills_below_a_text_that_all_others_continue():
+    draw, trie = random.Random(3), exact_duplicates.PatriciaTrie(budget=20_000)
+    wanted = {b"header": (0, 1)}
+    wanted |= {b"header" + draw.randbytes(100): (i, 1) for i in range(1, 2_000)}
+    for text, (owner, copies) in wanted.items():
+        trie.insert(text, owner, copies)
+        assert trie.held <= 20_000 + 1_000
+    found = list(trie.items())
+    assert {text: (owner, copies) for text, owner, copies in found} == wanted and len(found) == len(wanted)
+
+
 def test_mix_follows_weights_and_repeats(spark):
     draw = random.Random(3)
     rows = [(i, " ".join(["w"] * draw.randrange(1, 30)), draw.choice(["a", "b", "c", None])) for i in range(4000)]
