@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from salesmart.llm.shared import file_system, stored
 PLACES_PER_ARCHIVE = 16
 READ_BYTES = 1 << 20
 ROWS_OUT = 5_000
+RUN_ROWS = 500
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = pa.struct(
     [
@@ -52,6 +54,7 @@ CAPTURE = pa.struct(
     ]
 )
 PLACE = pa.struct([("url_key", pa.string()), ("time", pa.string()), ("has_key", pa.bool_()), ("key", pa.int64())])
+RUN = pa.schema([("range", pa.int32()), ("file", pa.string()), ("first", pa.int32()), ("end", pa.int32())])
 CAPTURE_SQL = (
     "url_key string, time string, key long, url string, record_type string, payload_bytes long, "
     "payload_digest string, refers_to long, archive string, offset long, length long"
@@ -259,33 +262,52 @@ def _boundaries(manifest: DataFrame, ranges: int) -> list[tuple]:
     return sorted({tuple(row[0]) for row, i in ordered.filter(lambda pair: pair[1] % step == 0).collect()})[1:]
 
 
+def _stored_run(files: fs.FileSystem, path: str, first: int, end: int) -> Iterator[dict]:
+    """The captures of a stored run in order, of which a few at a time are in memory."""
+    for number in range(first, end):
+        with files.open_input_file(path) as source:
+            rows = pa.ipc.open_file(source).get_batch(number).to_pylist()
+        yield from rows
+
+
 def merged_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read all archives back: one row per capture, ordered by URL key, time and key.
 
-    The partitions follow the order too.  Columns: those of ``CAPTURE``.
+    The partitions follow the order too.  Columns: those of ``CAPTURE``.  Each
+    archive's captures are sorted into a file under ``folder``, and a range of the
+    order is merged from the files' runs without holding them.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     archives = max(1, manifest.count())
     cuts = _boundaries(manifest, archives)
 
+    files, root = file_system(folder)
+    files.create_dir(f"{root}/runs", recursive=True)
+
     @releasing
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = file_system(folder)
         for archive in (a for batch in batches for a in batch.column("archive").to_pylist()):
             with files.open_input_stream(f"{root}/{archive}", compression=None) as source:
-                run = sorted(read_archive(source, archive), key=_order)
-            for number, captures in itertools.groupby(run, lambda c: bisect_left(cuts, _order(c))):
-                columns = [pa.array([number], pa.int32()), pa.array([list(captures)], pa.list_(CAPTURE))]
-                yield pa.RecordBatch.from_arrays(columns, ["range", "captures"])
+                captures = sorted(read_archive(source, archive), key=_order)
+            name, written, runs = f"runs/{archive}-{uuid.uuid4().hex[:8]}.arrow", 0, []
+            with files.open_output_stream(f"{root}/{name}", compression=None) as sink, pa.ipc.new_file(sink, pa.schema(list(CAPTURE))) as writer:
+                for number, run in itertools.groupby(captures, lambda c: bisect_left(cuts, _order(c))):
+                    first = written
+                    while rows := list(itertools.islice(run, RUN_ROWS)):
+                        writer.write_batch(pa.RecordBatch.from_struct_array(pa.array(rows, CAPTURE)))
+                        written += 1
+                    runs.append({"range": number, "file": name, "first": first, "end": written})
+            if runs:
+                yield pa.RecordBatch.from_pylist(runs, RUN)
 
     @releasing
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = LoserTree([run for batch in batches for run in batch.column("captures").to_pylist()])
-        captures = iter(tree)
+        files, root = file_system(folder)
+        runs = [_stored_run(files, f"{root}/{r['file']}", r["first"], r["end"]) for batch in batches for r in batch.to_pylist()]
+        captures = iter(LoserTree(runs))
         while rows := list(itertools.islice(captures, ROWS_OUT)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, CAPTURE))
 
-    runs = manifest.select("archive").repartition(archives, "archive").mapInArrow(
-        sorted_runs, f"range int, captures array<struct<{CAPTURE_SQL.replace(' ', ':').replace(',:', ', ')}>>"
-    )
+    runs = manifest.select("archive").repartition(archives, "archive").mapInArrow(sorted_runs, "range int, file string, first int, end int")
     return runs.repartitionById(len(cuts) + 1, F.col("range")).mapInArrow(merge, CAPTURE_SQL)

@@ -137,6 +137,18 @@ def test_archives_share_payloads_and_merge_in_order(spark, scratch):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), digest)
 
 
+def test_archives_of_many_captures_merge_from_stored_runs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archives, "RUN_ROWS", 7)
+    pages = spark.range(1_500).selectExpr("id AS page_id", "concat('http://h', id % 37, '.example/', id % 11) AS url", "id % 5 AS html", "1 AS file")
+    web_archives.write_archives(pages.withColumn("html", pages.html.cast("string")).repartition(6), scratch + "/many")
+    rows = web_archives.merged_index(spark, scratch + "/many").collect()
+    order = [(r.url_key, r.time, r.key) for r in rows]
+    assert order == sorted(order) and sorted(r.key for r in rows) == list(range(1_500))
+    empty = pages.limit(0).withColumn("html", pages.html.cast("string"))
+    web_archives.write_archives(empty, scratch + "/none")
+    assert web_archives.merged_index(spark, scratch + "/none").isEmpty()
+
+
 def test_loser_tree_merges_any_number_of_runs():
     draw = random.Random(2)
     for count in (0, 1, 2, 3, 7):
