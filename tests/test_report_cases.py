@@ -123,3 +123,45 @@ def test_no_sales_give_empty_reports_with_their_columns(spark):
     ]:
         df = report(m)
         assert df.columns == cols and df.count() == 0
+
+
+def test_track_dimension_keeps_unmatched_tracks_and_repeats_ambiguous_labels(spark):
+    m = _model(
+        spark,
+        artist=[(1, "X"), (2, "Y")],
+        album=[(1, "A", 1), (2, "B", 9), (3, "C", 2), (3, "C again", 2)],
+        track=[_track(1, "one", 1), _track(1, "one", 1), _track(2, "two", 2), _track(3, "three", 3), _track(4, "four", None)],
+        media_type=[(1, "MPEG")],
+        genre=[(1, "Rock")],
+    )
+    rows = [(r.TrackId, r.Name, r.Album, r.Artist) for r in m.dim_track.collect()]
+    assert sorted(rows) == [(1, "one", "A", "X"), (2, "two", "B", None), (3, "three", "C", "Y"), (3, "three", "C again", "Y"), (4, "four", None, None)]
+
+
+def test_employee_and_invoice_dimensions_hold_each_different_row_once(spark):
+    names = TABLES["employee"].schema.fieldNames()
+    people = [(1, "Adams", None), (2, "Park", 1), (2, "Park", 7), (2, "Parks", 1)]
+    staff = [tuple(dict(zip(("EmployeeId", "LastName", "ReportsTo"), p, strict=True)).get(n) for n in names) for p in people]
+    found = _model(spark, employee=staff).dim_employee
+    assert "ReportsTo" not in found.columns
+    assert sorted((r.EmployeeId, r.LastName) for r in found.collect()) == [(1, "Adams"), (2, "Park"), (2, "Parks")]
+
+    day = dt.datetime(2020, 5, 1)
+    m = _model(spark, invoice=[_invoice(1, day), _invoice(1, day), _invoice(2, day), _invoice(None, day)])
+    assert "CustomerId" not in m.dim_invoice.columns
+    assert sorted((r.InvoiceId is None, r.InvoiceId) for r in m.dim_invoice.collect()) == [(False, 1), (False, 2), (True, None)]
+
+
+def test_best_tracks_of_artists_and_albums(spark):
+    m = _model(
+        spark,
+        artist=[(1, "X"), (2, "Y")],
+        album=[(1, "A", 1), (2, "B", 1), (3, "C", 2)],
+        track=[_track(1, "a", 1), _track(2, "b", 1), _track(3, "c", 2), _track(4, "d", 2), _track(5, "e", 3)],
+        invoice=[_invoice(1, dt.datetime(2020, 1, 1))],
+        invoice_line=[_line(i, 1, t, price) for i, (t, price) in enumerate([(1, "2.00"), (2, "2.00"), (3, "1.00"), (3, "4.00"), (4, "0.50"), (5, None)])],
+    )
+    artists = [tuple(r) for r in reports.top_tracks_per_artist(m).collect()]
+    assert sorted(artists) == [("X", "a", D("2.00"), 2), ("X", "b", D("2.00"), 3), ("X", "c", D("5.00"), 1), ("Y", "e", None, 1)]
+    albums = [tuple(r) for r in reports.best_tracks_per_album(m).collect()]
+    assert sorted(albums) == [("A", "a", D("2.00")), ("A", "b", D("2.00")), ("B", "c", D("5.00"))]
