@@ -27,6 +27,9 @@ def catalogue_name_variants(tables: dict[str, DataFrame]) -> DataFrame:
     Both names must hold the same digits, so that volumes stay apart.  Two forms one
     edit apart are equal once one character, or none, is left out of each.  So forms
     meet by what is left of them, not each with each, and every meeting is checked.
+
+    A name leaves as many rests as it has characters, so they are many times the size of
+    the stored names from which Spark would guess it.  All sides are therefore merged, never broadcast.
     """
     named = [tables[kind].select(F.lit(kind).alias("Kind"), F.col(column).alias("Name")) for kind, column in KINDS.items()]
     names = named[0].unionByName(named[1]).unionByName(named[2]).where("Name IS NOT NULL").distinct()
@@ -37,10 +40,10 @@ def catalogue_name_variants(tables: dict[str, DataFrame]) -> DataFrame:
         "i -> xxhash64(if(i = 0, form, concat(substring(form, 1, i - 1), substring(form, i + 1))))))"
     )
     rests = names.select("Kind", "form").distinct().select("Kind", digits.alias("digits"), "form", F.explode(left_out).alias("rest"))
-    met = rests.join(rests.withColumnRenamed("form", "other"), ["Kind", "digits", "rest"]).where("form < other")
+    met = rests.join(rests.withColumnRenamed("form", "other").hint("merge"), ["Kind", "digits", "rest"]).where("form < other")
     near = met.where(F.levenshtein("form", "other", 1) == 1).select("Kind", "form", "other").distinct()
-    other = names.select("Kind", F.col("form").alias("other"), F.col("Name").alias("OtherName"))
-    one = names.join(near, ["Kind", "form"]).join(other, ["Kind", "other"]).withColumn("Edits", F.lit(1))
+    other = names.select("Kind", F.col("form").alias("other"), F.col("Name").alias("OtherName")).hint("merge")
+    one = names.join(near.hint("merge"), ["Kind", "form"]).join(other, ["Kind", "other"]).withColumn("Edits", F.lit(1))
     same = names.withColumnRenamed("form", "other").join(other, ["Kind", "other"]).where("Name < OtherName")
     both = one.select("Kind", "Name", "OtherName", "Edits").unionByName(same.select("Kind", "Name", "OtherName", F.lit(0).alias("Edits")))
     return both.select("Kind", F.least("Name", "OtherName").alias("NameA"), F.greatest("Name", "OtherName").alias("NameB"), "Edits")

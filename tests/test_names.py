@@ -37,3 +37,11 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
         if edits is not None and [c for c in a if c.isdigit()] == [c for c in b if c.isdigit()]:
             expected.add(("artist", a, b, edits))
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_what_is_left_of_names_is_not_broadcast(spark):
+    rows = spark.createDataFrame([("Golden Hour",), ("Golden Hours",)], "Name string")
+    tables = {"artist": rows, "album": rows.withColumnRenamed("Name", "Title"), "track": rows}
+    found = catalogue_name_variants(tables)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.Kind for r in found.collect()) == ["album", "artist", "track"]
