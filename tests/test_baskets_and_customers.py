@@ -75,6 +75,35 @@ def test_recommendations_are_new_and_fill_up_with_best_sellers(spark):
     assert theirs >= others
 
 
+def test_votes_are_summed_where_the_customer_is(spark):
+    draw = random.Random(4)
+    bought = {(c, a) for c in range(20) for a in draw.sample(range(30), 6)} | {(99, a) for a in range(2, 30)}
+    near = {(a, b): draw.randrange(1, 4) for a in range(30) for b in draw.sample(range(30), 8) if a != b}
+    sold = {a: 4 + a % 3 for a in range(30)}
+    votes = defaultdict(float)
+    for (customer, album), (x, other) in itertools.product(bought, near):
+        if album == x and (customer, other) not in bought:
+            votes[customer, other] += near[x, other] / sold[x]
+    expected = set()
+    for customer in {c for c, _ in bought}:
+        best = sorted((-round(v, 9), a) for (c, a), v in votes.items() if c == customer)[:5]
+        expected |= {(customer, rank, album) for rank, (_, album) in enumerate(best, 1)}
+    frames = (
+        spark.createDataFrame(list(bought), "CustomerId long, AlbumId long"),
+        spark.createDataFrame([(*pair, n) for pair, n in near.items()], "AlbumId long, other long, together long"),
+        spark.createDataFrame(list(sold.items()), "AlbumId long, invoices long"),
+    )
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # customers reach over several batches
+    try:
+        found = baskets._most_voted(*frames, 5)
+        assert {tuple(r) for r in found.collect()} == expected
+        # No votes are dealt out, only the lists of each purchase: nothing is exploded before or after.
+        assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_recommendations_on_dirty_tables(spark):
     folder = data_dir("odd")
     tables = {n: spark.read.parquet(f"{folder}/{n}.parquet").toPandas() for n in ("invoice_line", "invoice", "track")}
