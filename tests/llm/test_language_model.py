@@ -64,6 +64,18 @@ def test_real_order_scores_above_shuffled(spark, script):
     assert min(scores[i] for i in range(400)) > max(scores[-1 - i] for i in range(20))
 
 
+def test_training_sees_every_place_once(spark):
+    texts = [(i, " ".join(["one", "two", "three"] * i)) for i in range(40)] + [(99, "alone"), (100, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    encoded = language_model.encode_documents(table, _tokenizer())
+    counts = language_model.count_tokens(encoded, 50_000)
+    network = language_model.train_network(encoded, counts)
+    # Every token's way through the tree begins at the root, which is the last turn.
+    assert network.used[-1] == counts.sum() > 0
+    with pytest.raises(ValueError):
+        language_model.train_network(encoded, counts, passes=2, step=3)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "the same text", "a"), (1, "the same text", "b"), (None, "another text", "c"), (2, None, "d"), (3, "", "e"), (4, "long " * 400_000, "f")]
     table = spark.createDataFrame(rows, "id int, body string, ids string").selectExpr("*", "7 AS n_tokens")
