@@ -22,8 +22,8 @@ from salesmart.plans.staging import STAR_TABLES, star_frames, store_all
 from salesmart.plans.star import StarModel
 from salesmart.plans.storage import store_table, table_exists
 from salesmart.schemas import TABLES
-from salesmart.session import workspace
-from salesmart.sources.tables import TableReader
+from salesmart.session import PART_BYTES, spread_shuffles, workspace
+from salesmart.sources.tables import TableReader, table_bytes
 
 TAG_TABLE = "built_from"
 # The stored fact carries its invoice key with NULLs replaced by a hash of the
@@ -34,7 +34,6 @@ DATE_BUCKET = "date_bucket_key"
 MART_BUCKETS = {"fact_sales": DATE_BUCKET, "dim_date": "idDate_dim", "dim_invoice": "InvoiceId"}
 # Bumped whenever the stored layout changes, so an older stored star is rebuilt.
 LAYOUT_VERSION = "3"
-BUCKET_BYTES = 64 * 1024 * 1024
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
@@ -54,19 +53,14 @@ def source_fingerprint(spark: SparkSession, root: str) -> str:
 
 
 def bucket_count(spark: SparkSession, source_bytes: int) -> int:
-    """Buckets for a fact built from so many bytes of lines: one per ``BUCKET_BYTES``.
+    """Buckets for a fact built from so many bytes of lines: one per ``PART_BYTES``.
 
     A bucketed join reads a bucket in one task, which adaptive execution cannot split.
     At least the session's shuffle partitions, at most as many as Spark allows.
     """
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(max(least, -(-source_bytes // BUCKET_BYTES)), most)
-
-
-def _source_bytes(spark: SparkSession, root: str, table: str) -> int:
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return min(max(least, -(-source_bytes // PART_BYTES)), most)
 
 
 def _stored_tag(spark: SparkSession, database: str) -> str | None:
@@ -79,6 +73,8 @@ def _stored_tag(spark: SparkSession, database: str) -> str | None:
 def stored_star(spark: SparkSession, root: str) -> StarModel:
     """A model over the stored star for ``root``, building it first if needed."""
     tag = f"{LAYOUT_VERSION}:{source_fingerprint(spark, root)}"
+    source_bytes = table_bytes(spark, root, "invoice_line")
+    spread_shuffles(spark, source_bytes)
     version = hashlib.sha256(tag.encode()).hexdigest()[:12]
     database, location = (f"{part}_{version}" for part in workspace(spark, "mart", root))
     current = _stored_tag(spark, database) == tag and all(
@@ -94,7 +90,7 @@ def stored_star(spark: SparkSession, root: str) -> StarModel:
         # Dimension rows without a key can never be joined; they are not stored here.
         frames["dim_date"] = frames["dim_date"].where(F.col("idDate_dim").isNotNull())
         frames["dim_invoice"] = frames["dim_invoice"].where(F.col("InvoiceId").isNotNull())
-        count = bucket_count(spark, _source_bytes(spark, root, "invoice_line"))
+        count = bucket_count(spark, source_bytes)
         store_all(spark, frames, database, location, buckets=MART_BUCKETS, bucket_count=count)
         store_table(
             spark, spark.range(1).select(F.lit(tag).alias("fingerprint")), database, TAG_TABLE,

@@ -224,5 +224,19 @@ def test_larger_input_gets_more_buckets(spark):
     from salesmart.plans.mart import bucket_count
 
     assert bucket_count(spark, 1000) == 8
-    assert bucket_count(spark, 10 * 2**30) == 160
+    assert bucket_count(spark, 10 * 2**30) == 1280
     assert bucket_count(spark, 10**17) == 100_000
+
+
+def test_shuffles_start_with_more_partitions_for_larger_tables(spark):
+    from salesmart.session import spread_shuffles
+
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    try:
+        spread_shuffles(spark, 1000)
+        assert spark.conf.get(setting, None) is None
+        spread_shuffles(spark, 2**30)
+        spread_shuffles(spark, 1000)
+        assert spark.conf.get(setting) == "128"
+    finally:
+        spark.conf.unset(setting)
