@@ -240,3 +240,20 @@ def test_shuffles_start_with_more_partitions_for_larger_tables(spark):
         assert spark.conf.get(setting) == "128"
     finally:
         spark.conf.unset(setting)
+
+
+def test_shuffled_rows_of_ids_are_joined_to_small_tasks_only(spark):
+    from salesmart.session import ADVISED, spread_shuffles
+
+    before = spark.conf.get(ADVISED, None)
+    try:
+        spark.conf.unset(ADVISED)
+        spread_shuffles(spark, 1000)
+        assert spark.conf.get(ADVISED) == "16MB"
+        spark.conf.set(ADVISED, "5MB")
+        spread_shuffles(spark, 1000)
+        assert spark.conf.get(ADVISED) == "5MB"
+    finally:
+        spark.conf.unset(ADVISED)
+        if before:
+            spark.conf.set(ADVISED, before)
