@@ -1,31 +1,33 @@
-"""The stored star that reports read: built once per input, reused until it changes.
+"""The stored star that reports read: each table built once per input, reused until it changes.
 
 Reports scan the stored fact and dimension tables instead of re-joining the
 source tables on every run, which is how the model is meant to be used: the
-load-and-model chain runs once, the dashboard queries many times.
+load-and-model chain runs once, the dashboard queries many times.  A table is stored
+when a report first reads it, so none is built that no report needs.
 
 Each stored star belongs to one state of its source files, told by a fingerprint
 (path, size, modification time).  A run whose sources still match reuses it; after
 any change a new star is built beside the old one, which running reports go on
-reading.  The tag is written last, so a build that stopped half-way is done again.
+reading.  A table gets its name last, so one that stopped half-way is stored again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.staging import STAR_TABLES, star_frames, store_all
+from salesmart.plans.staging import STAR_TABLES
 from salesmart.plans.star import StarModel
 from salesmart.plans.storage import store_table, table_exists
 from salesmart.schemas import TABLES
 from salesmart.session import PART_BYTES, spread_shuffles, workspace
 from salesmart.sources.tables import TableReader, table_bytes
 
-TAG_TABLE = "built_from"
 # The stored fact carries its invoice key with NULLs replaced by a hash of the
 # row.  Bucketing on that column co-locates the fact with the date and invoice
 # dimensions (bucketed alike on the invoice key), while lines without an
@@ -63,40 +65,34 @@ def bucket_count(spark: SparkSession, source_bytes: int) -> int:
     return min(max(least, -(-source_bytes // PART_BYTES)), most)
 
 
-def _stored_tag(spark: SparkSession, database: str) -> str | None:
-    if not table_exists(spark, database, TAG_TABLE):
-        return None
-    row = spark.table(f"`{database}`.`{TAG_TABLE}`").first()
-    return None if row is None else row[0]
+@dataclass
+class StoredStar(StarModel):
+    """A star whose tables ``keep`` stores, given their name and how to build them."""
+
+    keep: Callable[[str, Callable[[], DataFrame]], DataFrame] | None = None
+
+    def _get(self, name, build):
+        return super()._get(name, (lambda: self.keep(name, build)) if name in STAR_TABLES else build)
 
 
 def stored_star(spark: SparkSession, root: str) -> StarModel:
-    """A model over the stored star for ``root``, building it first if needed."""
+    """A model over the stored star for ``root``, which stores each table on first use."""
     tag = f"{LAYOUT_VERSION}:{source_fingerprint(spark, root)}"
     source_bytes = table_bytes(spark, root, "invoice_line")
     spread_shuffles(spark, source_bytes)
     version = hashlib.sha256(tag.encode()).hexdigest()[:12]
     database, location = (f"{part}_{version}" for part in workspace(spark, "mart", root))
-    current = _stored_tag(spark, database) == tag and all(
-        table_exists(spark, database, n) for n in STAR_TABLES
-    )
-    if not current:
-        frames = star_frames(TableReader(spark, root))
-        fact = frames["fact_sales"]
-        frames["fact_sales"] = fact.withColumn(
-            DATE_BUCKET,
-            F.coalesce(F.col("Date_dim_idDate_dim"), F.xxhash64(*[F.col(c) for c in fact.columns])),
-        )
-        # Dimension rows without a key can never be joined; they are not stored here.
-        frames["dim_date"] = frames["dim_date"].where(F.col("idDate_dim").isNotNull())
-        frames["dim_invoice"] = frames["dim_invoice"].where(F.col("InvoiceId").isNotNull())
-        count = bucket_count(spark, source_bytes)
-        store_all(spark, frames, database, location, buckets=MART_BUCKETS, bucket_count=count)
-        store_table(
-            spark, spark.range(1).select(F.lit(tag).alias("fingerprint")), database, TAG_TABLE,
-            location,
-        )
-    frames = {n: spark.table(f"`{database}`.`{n}`") for n in STAR_TABLES}
-    model = StarModel.from_stored(frames, bucket_key=DATE_BUCKET)
-    model.tables = TableReader(spark, root)
-    return model
+    count = bucket_count(spark, source_bytes)
+
+    def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if table_exists(spark, database, name):
+            return spark.table(f"`{database}`.`{name}`")
+        df, key = build(), MART_BUCKETS.get(name)
+        if key == DATE_BUCKET:
+            df = df.withColumn(key, F.coalesce(F.col("Date_dim_idDate_dim"), F.xxhash64(*[F.col(c) for c in df.columns])))
+        elif key:
+            # Dimension rows without a key can never be joined; they are not stored here.
+            df = df.where(F.col(key).isNotNull())
+        return store_table(spark, df, database, name, location, bucket_by=key, buckets=count)
+
+    return StoredStar(TableReader(spark, root), stored=True, bucket_key=DATE_BUCKET, keep=keep)

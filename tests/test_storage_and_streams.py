@@ -198,6 +198,18 @@ def test_stored_fact_spreads_lines_without_invoice_over_buckets(spark):
     assert keyed.where(F.col(DATE_BUCKET) != F.col("Date_dim_idDate_dim")).count() == 0
 
 
+def test_a_report_stores_only_the_tables_it_reads(spark, scratch):
+    from salesmart.plans.mart import stored_star
+
+    for name in TABLES:
+        read_table(spark, data_dir("odd"), name).write.parquet(f"{scratch}/{name}.parquet")
+    model = stored_star(spark, scratch)
+    found = bag(model.dated_sales.select("InvoiceLineId", "Year").collect())
+    database = next(d.name for d in spark.catalog.listDatabases() if scratch.rpartition("-")[2].lower() in d.name)
+    assert {t.name for t in spark.catalog.listTables(database)} == {"fact_sales", "dim_date"}
+    assert found == bag(StarModel.read(spark, scratch).dated_sales.select("InvoiceLineId", "Year").collect())
+
+
 def test_readers_keep_their_star_while_a_new_one_is_stored(spark, scratch):
     from salesmart.plans.mart import stored_star
 
