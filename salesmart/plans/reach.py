@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import hot_lookup
-from salesmart.session import kept
+from salesmart.plans.storage import drop_tables, store_table
+from salesmart.session import kept, shared_dir, shuffle_partitions
 
 FOLLOWED = 0.85
 ALLOWED_ERROR = 1e-4
@@ -37,15 +40,18 @@ def artist_reach(found: DataFrame, allowed_error: float = ALLOWED_ERROR) -> Data
     agree to ``allowed_error`` of every value.  Customers' artists are summed in order
     of discovery, never paired, so a customer of many artists costs no more than their number.
     """
+    spark, database, name = found.sparkSession, "salesmart_reach", f"links_{uuid.uuid4().hex}"
     earlier = F.rank().over(Window.partitionBy("CustomerId").orderBy("since")) - 1
-    fans = found.groupBy("ArtistId").agg(F.count(F.lit(1)).alias("fans"))
+    ranked = found.select("CustomerId", "ArtistId", earlier.alias("earlier"))
+    # Bucketed by customer, the links stay where they are in every step.
+    links = store_table(spark, ranked, database, name, f"{shared_dir(spark)}/salesmart/{database}", bucket_by="CustomerId", buckets=shuffle_partitions(spark))
     share = F.when(F.col("earlier") > 0, FOLLOWED / (F.col("fans") * F.col("earlier"))).otherwise(0.0)
-    links = kept(found.withColumn("earlier", earlier).join(fans, "ArtistId").select("CustomerId", "ArtistId", "earlier", share.alias("share")), "artist-links")
     later = Window.partitionBy("CustomerId").orderBy(F.desc("earlier")).rangeBetween(Window.unboundedPreceding, -1)
 
-    state = links.select("ArtistId").distinct().select("ArtistId", F.lit(1.0).alias("visits"), F.lit(1.0).alias("last"))
+    fans = links.groupBy("ArtistId").agg(F.count(F.lit(1)).alias("fans"))
+    state = kept(fans.select("ArtistId", "fans", F.lit(1.0).alias("visits"), F.lit(1.0).alias("last")), "artist-visits")
     while True:
-        sent = links.join(state, "ArtistId").select("CustomerId", "ArtistId", "earlier", (F.col("last") * F.col("share")).alias("sent"))
+        sent = links.join(state, "ArtistId").select("CustomerId", "ArtistId", "earlier", (F.col("last") * share).alias("sent"))
         come = sent.withColumn("come", F.sum("sent").over(later)).groupBy("ArtistId").agg(F.coalesce(F.sum("come"), F.lit(0.0)).alias("next"))
         state = kept(state.join(come, "ArtistId"), "artist-visits")
         change = F.when(F.col("last") > 0, F.col("next") / F.col("last"))
@@ -54,7 +60,8 @@ def artist_reach(found: DataFrame, allowed_error: float = ALLOWED_ERROR) -> Data
             least, most = (0.0, 0.0) if high is None else (low / (1 - low), high / (1 - high))
             if (most - least) / 2 * (weight or 0.0) <= allowed_error:
                 break
-        state = state.select("ArtistId", (F.col("visits") + F.col("next")).alias("visits"), F.col("next").alias("last"))
+        state = state.select("ArtistId", "fans", (F.col("visits") + F.col("next")).alias("visits"), F.col("next").alias("last"))
+    drop_tables(spark, database, [name])
     visits = state.select("ArtistId", (F.col("visits") + F.col("last") * ((least + most) / 2)).alias("visits"))
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("ArtistId", (F.col("visits") / F.lit(total)).alias("Reach"))

@@ -83,3 +83,17 @@ def test_reach_equals_the_walk_of_the_full_matrix(spark):
     assert reach.artist_reach(found.limit(0)).isEmpty()
     alone = reach.artist_reach(found.where("ArtistId = 1")).collect()
     assert [tuple(r) for r in alone] == [(1, 1.0)]
+
+
+def test_reach_finds_the_discoveries_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    rows = [(c, a, datetime(2020, 1, 1 + (c * a) % 20)) for c in range(1, 7) for a in range(1, 6)]
+    found = spark.createDataFrame(rows, "CustomerId long, ArtistId long, since timestamp_ntz")
+    reach.artist_reach(found.mapInArrow(seen, found.schema)).collect()
+    assert calls.value == len(rows)
