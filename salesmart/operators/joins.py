@@ -23,6 +23,7 @@ def left_lookup(
     right_key: str,
     right_cols: dict[str, str],
     split_null_keys: bool = True,
+    dealt_by: str | None = None,
 ) -> DataFrame:
     """Left equi-join ``left.left_key = right.right_key`` adding renamed right columns.
 
@@ -36,6 +37,9 @@ def left_lookup(
     over the partitions by their content, still match nothing, and the left
     input is read once.  ``split_null_keys=False`` joins on the key as it is,
     for small lookups that Spark broadcasts once it has measured them.
+
+    ``dealt_by`` keeps the column that the join deals rows by, which a row's other
+    columns determine, under this name: grouping by it too needs no further shuffle.
     """
     r = right.select(
         F.col(right_key).alias("__rk"),
@@ -46,7 +50,8 @@ def left_lookup(
     spread = F.xxhash64(*[F.col(c) for c in left.columns])
     keyed = left.withColumn("__lk", F.coalesce(F.col(left_key), spread))
     cond = (keyed["__lk"] == r["__rk"]) & keyed[left_key].isNotNull()
-    return keyed.join(r, cond, "left").drop("__lk", "__rk")
+    joined = keyed.join(r, cond, "left").drop("__rk")
+    return joined.withColumnRenamed("__lk", dealt_by) if dealt_by else joined.drop("__lk")
 
 
 # Fewer keys than this can each hold more than a thousandth of all rows.

@@ -1,9 +1,10 @@
 """Bring a stored star up to date with a new delivery, rewriting only what changed.
 
 Each star table is stored in parts, by ranges of its id.  A new delivery's star is
-compared with the stored one id by id, through digests, so neither side's rows are
-shuffled in full.  The parts that hold a changed id are written to new files and the
-table is pointed at them; all other files stay in use, and running readers keep theirs.
+compared with the stored one through digests, first by blocks of neighbouring ids and
+then, within the blocks that differ, id by id, so that unchanged rows are not shuffled
+for it.  The parts that hold a changed id are written to new files and the table is
+pointed at them; all other files stay in use, and running readers keep theirs.
 
 After a stop some parts may still be old.  Applying the delivery again finds and rewrites
 them, and once everything matches it changes nothing.
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.storage import ensure_database
@@ -31,6 +33,9 @@ KEYS = {
 PART = "id_range"
 # Neighbouring ids of one part: a few hundred megabytes of sales.
 PART_IDS = 5_000_000
+BLOCK = "id_block"
+# Blocks of a part that are compared before single ids are.
+PART_BLOCKS = 100
 
 
 def _in_parts(df: DataFrame, name: str, width: int) -> DataFrame:
@@ -38,10 +43,17 @@ def _in_parts(df: DataFrame, name: str, width: int) -> DataFrame:
     return df.withColumn(PART, F.coalesce(F.floor(F.col(KEYS[name]) / width), F.lit(-1)))
 
 
-def _write_parts(df: DataFrame, path: str) -> dict[int, str]:
-    """Write rows to a new folder; returns the folder of each part."""
-    folder = f"{path}/v-{uuid.uuid4().hex}"
-    df.repartition(PART).write.partitionBy(PART).parquet(folder)
+def _in_blocks(df: DataFrame, name: str, width: int) -> DataFrame:
+    """Add the number of a row's block, a small range of neighbouring ids; rows without an id have block -1."""
+    return df.withColumn(BLOCK, F.coalesce(F.floor(F.col(KEYS[name]) / max(1, width // PART_BLOCKS)), F.lit(-1)))
+
+
+def _write_parts(df: DataFrame, folder: str) -> dict[int, str]:
+    """Write rows to a new folder; returns the folder of each part.
+
+    Each task writes its rows of a part to a file of its own, so no part has to fit in a task.
+    """
+    df.write.partitionBy(PART).parquet(folder)
     return {r[0]: f"{folder}/{PART}={r[0]}" for r in df.sparkSession.read.schema(f"{PART} long").parquet(folder).distinct().collect()}
 
 
@@ -62,7 +74,7 @@ def store_star(spark: SparkSession, frames: dict[str, DataFrame], database: str,
     """Store a first delivery's star tables in parts, replacing tables of these names."""
     ensure_database(spark, database, location)
     for name, df in frames.items():
-        folders = _write_parts(_in_parts(df, name, width), f"{location}/{name}")
+        folders = _write_parts(_in_parts(df, name, width), f"{location}/{name}/v-{uuid.uuid4().hex}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         table = f"`{database}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -70,25 +82,33 @@ def store_star(spark: SparkSession, frames: dict[str, DataFrame], database: str,
         _point(spark, table, folders)
 
 
-def _digests(df: DataFrame, name: str) -> DataFrame:
-    """One row per id that tells its rows apart from others, repeats counted and NULLs equal.
+def _differing(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` whose rows differ, repeats counted and NULLs equal, with how many rows each side has.
 
-    Two sums of differently seeded 64-bit hashes do not depend on the rows' order.
+    New rows add two differently seeded 64-bit hashes and stored rows take theirs off, so
+    that equal rows leave 0 in any order, and both sides meet in one shuffle.
     """
-    columns = [F.col(c) for c in df.columns if c != PART]
+    columns = [F.col(c) for c in new.columns if c not in (PART, BLOCK)]
     # A hash skips NULLs, so which columns are NULL is hashed as well.
-    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
-    sums = [F.sum(F.xxhash64(F.lit(seed), missing, *columns).cast("decimal(20,0)")) for seed in (1, 2)]
-    return df.groupBy(F.col(KEYS[name]).alias("id"), PART).agg(F.struct(F.count(F.lit(1)), *sums).alias("digest"))
+    missing = functools.reduce(Column.__add__, [c.isNull().cast("long") * 2**i for i, c in enumerate(columns)])
+    hashes = [F.xxhash64(F.lit(seed), missing, *columns) for seed in (1, 2)]
+    # Sums of 32-bit halves have room for two billion rows of one key.
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(0xFFFFFFFF))]
+    names = [f"half{i}" for i in range(len(halves))]
+    sides = [
+        df.select(*keys, F.lit(side).alias("side"), *[(half * side).alias(n) for n, half in zip(names, halves)])
+        for df, side in ((stored.select(*new.columns), -1), (new, 1))
+    ]
+    summed = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
+        F.count_if(F.col("side") < 0).alias("stored"), F.count_if(F.col("side") > 0).alias("new"), *[F.sum(n).alias(n) for n in names]
+    )
+    return summed.where(" OR ".join(["stored != new", *[f"{n} != 0" for n in names]])).select(*keys, "stored", "new")
 
 
 def changed_ids(stored: DataFrame, new: DataFrame, name: str) -> DataFrame:
     """``id``, its part, and ``change``: 'insert', 'delete' or 'update' from stored to new."""
-    old = _digests(stored, name).select(F.col("id").alias("old_id"), F.col(PART).alias("old_part"), F.col("digest").alias("old"))
-    same = F.col("id").eqNullSafe(F.col("old_id")) & (F.col(PART) == F.col("old_part"))
-    both = _digests(new, name).join(old, same, "full").where(~F.col("digest").eqNullSafe(F.col("old")))
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("digest").isNull(), "delete").otherwise("update")
-    return both.select(F.coalesce("id", "old_id").alias("id"), F.coalesce(PART, "old_part").alias(PART), change.alias("change"))
+    change = F.when(F.col("stored") == 0, "insert").when(F.col("new") == 0, "delete").otherwise("update")
+    return _differing(stored, new, [KEYS[name], PART]).select(F.col(KEYS[name]).alias("id"), PART, change.alias("change"))
 
 
 def apply_delivery(spark: SparkSession, frames: dict[str, DataFrame], database: str, location: str, width: int = PART_IDS) -> DataFrame:
@@ -101,11 +121,16 @@ def apply_delivery(spark: SparkSession, frames: dict[str, DataFrame], database:
     for name, df in frames.items():
         table = f"`{database}`.`{name}`"
         new = _in_parts(df, name, width)
-        found = kept(changed_ids(spark.table(table), new, name), f"changes-{name}")
+        stored = _in_blocks(spark.table(table), name, width)
+        # At most one row per block, each of tens of thousands of ids.
+        differing = _differing(stored, _in_blocks(new, name, width), [PART, BLOCK]).collect()
+        parts = {r[PART] for r in differing}
+        folder = f"{location}/{name}/v-{uuid.uuid4().hex}"
+        folders = _write_parts(new.where(F.col(PART).isin(list(parts))), folder)
+        written = _in_blocks(spark.read.schema(new.schema).parquet(folder), name, width)
+        touched = F.col(PART).isin(list(parts)) & F.col(BLOCK).isin([r[BLOCK] for r in differing])
+        found = kept(changed_ids(stored.where(touched), written.where(touched), name), f"changes-{name}")
         changes.append(found.select(F.lit(name).alias("table_name"), "id", "change"))
-        # One row per part, each of millions of ids.
-        parts = {r[0] for r in found.select(PART).distinct().collect()}
         if parts:
-            folders = _write_parts(new.where(F.col(PART).isin(list(parts))), f"{location}/{name}")
             _point(spark, table, folders, parts - set(folders))
     return functools.reduce(DataFrame.unionByName, changes)

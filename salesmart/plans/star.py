@@ -102,24 +102,19 @@ def dim_track(
         "ArtistId",
         {"Artist": "Name"},
     )
-    t = left_lookup(
-        track.select(*TRACK_COLUMNS),
-        album_labels,
-        "AlbumId",
-        "AlbumId",
-        {"Album": "Title", "Artist": "Artist"},
-    )
     # Media types and genres are short fixed lists: Spark broadcasts them from
     # their measured size, so NULL ids need no separate routing here.
     t = left_lookup(
-        t, media_type.select("MediaTypeId", "Name"), "MediaTypeId", "MediaTypeId",
+        track.select(*TRACK_COLUMNS), media_type.select("MediaTypeId", "Name"), "MediaTypeId", "MediaTypeId",
         {"MediaType": "Name"}, split_null_keys=False,
     )
     t = left_lookup(
         t, genre.select("GenreId", "Name"), "GenreId", "GenreId", {"Genre": "Name"},
         split_null_keys=False,
     )
-    return t.select(*TRACK_DIM_COLUMNS).distinct()
+    t = left_lookup(t, album_labels, "AlbumId", "AlbumId", {"Album": "Title", "Artist": "Artist"}, dealt_by="dealt")
+    # Equal rows were dealt alike, so they are already in one place.
+    return t.select(*TRACK_DIM_COLUMNS, "dealt").distinct().drop("dealt")
 
 
 def invoice_chain(invoice: DataFrame, customer: DataFrame, employee: DataFrame) -> DataFrame:

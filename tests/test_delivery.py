@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from salesmart.plans.delivery import PART, apply_delivery, store_star
+from salesmart.plans.delivery import PART, apply_delivery, changed_ids, store_star
 from salesmart.plans.staging import star_frames
 from salesmart.sources.tables import read_tables
 from tablesupport import bag, data_dir
@@ -52,3 +52,12 @@ def test_update_equals_a_full_build(spark, scratch):
     files = _files(spark, before)
     assert apply_delivery(spark, after, "d_star", scratch, width=500).collect() == []
     assert _files(spark, before) == files
+
+
+def test_ids_are_compared_in_one_shuffle(spark):
+    columns = f"EmployeeId long, City string, State string, {PART} long"
+    stored = spark.createDataFrame([(1, "Oslo", None, 0), (2, "Rome", None, 0), (3, "Bonn", "a", 0), (3, "Bonn", "a", 0), (None, "x", "y", -1)], columns)
+    new = spark.createDataFrame([(1, None, "Oslo", 0), (3, "Bonn", "a", 0), (4, "Bern", None, 0), (None, "x", "y", -1)], columns)
+    found = changed_ids(stored, new, "dim_employee")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.id, r.change) for r in found.collect()} == {(1, "update"), (2, "delete"), (3, "update"), (4, "insert")}
