@@ -1,9 +1,9 @@
 """Number the runs of a series: stretches of neighbouring rows that belong together.
 
 One series can hold a large share of all rows, so no window spans a whole series.
-It is cut into blocks along its order, such as months.  A block's first row is compared
-with the last row of the block before, which a table of one row per block supplies; run
-numbers are counted within blocks and shifted by the runs begun in earlier blocks.
+It is cut into blocks along its order, such as months, and runs are counted within them.
+A table of one row per block compares each block's first row with the last row of the
+block before, and tells by how many earlier runs the block's numbers are shifted.
 """
 
 from __future__ import annotations
@@ -30,18 +30,20 @@ def numbered_runs(
     does.  ``value`` must not be null.  ``rows`` is read twice.
     """
     cut = rows.withColumn("_block", block)
-    place = F.struct(*order)
-    ends = cut.groupBy(series, "_block").agg(F.max_by(value, place).alias("_last"))
-    blocks = Window.partitionBy(series).orderBy("_block")
-    ends = ends.select(series, "_block", F.lag("_last").over(blocks).alias("_before"))
     within = Window.partitionBy(series, "_block").orderBy(*order)
-    # Joined before the window, both need the same shuffle.
-    joined = cut.join(ends, [series, "_block"])
-    previous = F.coalesce(F.lag(value).over(within), F.col("_before"))
-    begins = F.when(previous.isNull() | breaks(previous, F.col(value)), 1).otherwise(0)
-    begun = joined.withColumn("_begins", begins).withColumn("_local", F.sum("_begins").over(within))
-    counts = begun.groupBy(series, "_block").agg(F.sum("_begins").alias("_runs"))
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select(series, "_block", F.coalesce(F.sum("_runs").over(earlier), F.lit(0)).alias("_shift"))
-    numbered = begun.join(shifts, [series, "_block"])
+    prior = cut.withColumn("_prior", F.lag(value).over(within))
+    inner = F.when(F.col("_prior").isNotNull() & breaks(F.col("_prior"), F.col(value)), 1).otherwise(0)
+    begun = prior.withColumn("_local", F.sum(inner).over(within))
+    # The windows left each block in one place, so its summary needs no further shuffle.
+    ends = begun.groupBy(series, "_block").agg(
+        F.max(F.when(F.col("_prior").isNull(), F.col(value))).alias("_first"),
+        F.max_by(value, F.struct(*order)).alias("_last"),
+        F.max("_local").alias("_inner"),
+    )
+    blocks = Window.partitionBy(series).orderBy("_block")
+    ends = ends.withColumn("_before", F.lag("_last").over(blocks))
+    starts = F.when(F.col("_before").isNull() | breaks(F.col("_before"), F.col("_first")), 1).otherwise(0)
+    ends = ends.withColumn("_starts", starts)
+    shift = F.sum(F.col("_inner") + F.col("_starts")).over(blocks) - F.col("_inner")
+    numbered = begun.join(ends.select(series, "_block", shift.alias("_shift")), [series, "_block"])
     return numbered.withColumn(out, F.col("_local") + F.col("_shift")).select(*rows.columns, out)

@@ -16,9 +16,10 @@ def track_price_periods(invoice_line: DataFrame, invoice: DataFrame) -> DataFram
     id.  A price that returns later begins a new period.  A hit track's sales are cut
     by month, so they are never ordered in one task.
     """
-    dates = invoice.where("InvoiceDate IS NOT NULL").select("InvoiceId", "InvoiceDate").distinct()
-    lines = invoice_line.where("TrackId IS NOT NULL AND UnitPrice IS NOT NULL").distinct()
-    sales = kept(lines.join(dates, "InvoiceId"), "priced-sales")
+    # Dealt by invoice first, rows are made distinct and joined where they are.
+    dates = invoice.where("InvoiceDate IS NOT NULL").select("InvoiceId", "InvoiceDate").repartition("InvoiceId").distinct()
+    lines = invoice_line.where("InvoiceId IS NOT NULL AND TrackId IS NOT NULL AND UnitPrice IS NOT NULL").repartition("InvoiceId").distinct()
+    sales = kept(lines.join(dates, "InvoiceId").drop("InvoiceId"), "priced-sales")
     month = F.trunc("InvoiceDate", "month")
     runs = numbered_runs(sales, "TrackId", month, ["InvoiceDate", "InvoiceLineId"], "UnitPrice", lambda before, own: before != own, "Period")
     return runs.groupBy("TrackId", F.col("Period").cast("bigint").alias("Period")).agg(
